@@ -8,9 +8,11 @@ bring their own predicate.
 from __future__ import annotations
 
 import socket
+import sys
 from collections.abc import Callable
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -89,3 +91,8 @@ def validate_with(c, predicate: Callable[[str | None], bool] = inet_aton_accepts
 
     c = _col(c)
     return F.when(_accepts(c), c).otherwise(F.lit(sentinel))
+
+
+# The predicate runs inside Python workers: ship this module's functions by
+# value so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

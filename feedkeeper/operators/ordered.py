@@ -2,23 +2,70 @@
 
 A window partitioned by producer host and day puts every record of that day in
 one task. When one host-day holds a large share of all records, that task is
-the whole job. These operators range-partition on the full, unique sort key
-instead, so a hot group is split across many tasks; each task works on its own
-contiguous slice and a small table of slice boundaries (one row per group and
-slice) stitches the slices back together.
+the whole job. These operators cut the data into contiguous slices of the
+full, unique sort key instead (slice bounds come from a small seeded sample),
+so a hot group is split across many tasks; each task works on its own slice
+and a small table with one row per group and slice stitches the slices back
+together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+KEYS_PER_SLICE = 20
+
+
+def _slice_bounds(df: DataFrame, keys, n: int, seed: int = 17) -> list:
+    """Up to ``n - 1`` sorted key values that cut ``df`` into ``n`` similar slices.
+
+    Taken from a seeded sample of about ``KEYS_PER_SLICE`` keys per slice, so
+    the driver receives a bounded number of rows whatever the data size.
+    """
+    total = df.count()
+    if total == 0 or n <= 1:
+        return []
+    wanted = KEYS_PER_SLICE * n
+    fraction = min(1.0, 2.0 * wanted / total)
+    sample = (df.select(*keys).sample(False, fraction, seed).limit(2 * wanted)
+                .orderBy(*keys).collect())
+    if not sample:
+        return []
+    picks = [sample[(len(sample) * i) // n] for i in range(1, n)]
+    bounds = []
+    for row in picks:
+        if not bounds or tuple(row) != tuple(bounds[-1]):
+            bounds.append(row)
+    return bounds
+
+
+def _slice_of(df: DataFrame, keys, bounds) -> Column:
+    """The slice number of each row: how many bounds sort before its key.
+
+    A balanced tree of comparisons, so a row costs log2(slices) comparisons.
+    The expression depends only on the row, so every branch of a plan that
+    uses it agrees on the slices.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    key = F.struct(*[F.col(k).alias(k) for k in keys])
+    lits = [F.struct(*[F.lit(row[i]).cast(types[k]).alias(k) for i, k in enumerate(keys)])
+            for row in bounds]
+
+    def pick(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(key <= lits[mid], pick(lo, mid)).otherwise(pick(mid + 1, hi))
+
+    return pick(0, len(lits))
+
+
 def _slices(df: DataFrame, keys, num_slices: int | None) -> DataFrame:
-    """Range-partition on ``keys`` and tag each row with its slice number."""
-    spark = df.sparkSession
-    n = num_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *keys).withColumn("_slice", F.spark_partition_id())
+    """Tag each row with its slice: contiguous, similar-sized ranges of ``keys``."""
+    n = num_slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.withColumn("_slice", _slice_of(df, keys, _slice_bounds(df, keys, n)))
 
 
 def with_next(df: DataFrame, group_cols, order_cols, carry_cols, prefix: str = "next_",

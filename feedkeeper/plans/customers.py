@@ -105,9 +105,9 @@ def consolidate_day_extract(spark: SparkSession, tables_dir: str, out_dir: str |
 # token equal to the word when text is split at every non-word character.
 GENDER_WORD_COUNTS_SQL = r"""
 SELECT regexp_extract(day_dir, '([0-9]{8})$', 1) AS load_day,
-       sum(len(list_filter(regexp_split_to_array(line, '[^\p{L}\p{N}_]+'), x -> x = 'Male')))::BIGINT
+       sum(len(list_filter(regexp_split_to_array(line, '[^\p{L}\p{N}_]+'), lambda x: x = 'Male')))::BIGINT
            AS male_words,
-       sum(len(list_filter(regexp_split_to_array(line, '[^\p{L}\p{N}_]+'), x -> x = 'Female')))::BIGINT
+       sum(len(list_filter(regexp_split_to_array(line, '[^\p{L}\p{N}_]+'), lambda x: x = 'Female')))::BIGINT
            AS female_words
 FROM curated_lines
 WHERE suffix(file_name, '.json')

@@ -328,27 +328,27 @@ FROM ({RECORD_AGE_SECONDS_SQL}) WHERE gap_seconds > 10
 
 FEED_LIVENESS_AS_OF_SQL = f"""
 WITH ledger AS ({PARSED_PUBLISH_LEDGER_SQL}),
-at AS (SELECT max(published_at) AS as_of FROM ledger),
+ref AS (SELECT max(published_at) AS as_of FROM ledger),
 latest AS (
-  SELECT host, max(published_at) FILTER (WHERE published_at <= (SELECT as_of FROM at)) AS latest_at
+  SELECT host, max(published_at) FILTER (WHERE published_at <= (SELECT as_of FROM ref)) AS latest_at
   FROM ledger GROUP BY host
 )
 SELECT host, latest_at,
-       (epoch((SELECT as_of FROM at)) - epoch(latest_at))::BIGINT AS age_seconds,
-       CASE WHEN epoch((SELECT as_of FROM at)) - epoch(latest_at) <= 10
+       (epoch((SELECT as_of FROM ref)) - epoch(latest_at))::BIGINT AS age_seconds,
+       CASE WHEN epoch((SELECT as_of FROM ref)) - epoch(latest_at) <= 10
             THEN 'Streaming Now' ELSE 'Not Streaming Now' END AS status
 FROM latest
 """
 
 ETL_READINESS_GATE_SQL = f"""
 WITH ledger AS ({PARSED_PUBLISH_LEDGER_SQL}),
-at AS (SELECT max(published_at) AS as_of FROM ledger),
+ref AS (SELECT max(published_at) AS as_of FROM ledger),
 latest AS (
-  SELECT host, max(published_at) FILTER (WHERE published_at <= (SELECT as_of FROM at)) AS latest_at
+  SELECT host, max(published_at) FILTER (WHERE published_at <= (SELECT as_of FROM ref)) AS latest_at
   FROM ledger GROUP BY host
 ),
 aged AS (
-  SELECT host, latest_at, (epoch((SELECT as_of FROM at)) - epoch(latest_at))::BIGINT AS age_seconds
+  SELECT host, latest_at, (epoch((SELECT as_of FROM ref)) - epoch(latest_at))::BIGINT AS age_seconds
   FROM latest
 )
 SELECT host, latest_at, age_seconds,

@@ -105,15 +105,16 @@ def ledger_outcome_lines(outcomes: DataFrame, id_col: str = "id", status_col: st
 
 
 def write_ledger(outcomes: DataFrame, path: str, replace_days: bool = True) -> None:
-    """Write ledger lines as text, one folder per ``load_day``.
-
-    ``outcomes`` needs ``ledger_line`` and ``load_day`` and should be sorted in
-    ledger order: part files are named in partition order, so reading a day's
-    files by name then line gives the records back in order. With
-    ``replace_days`` the days present in ``outcomes`` replace their old folders
-    and every other day is left alone; an empty write changes nothing.
+    """Write ledger lines as text, one folder per producer host and day.
+
+    ``outcomes`` needs ``host``, ``load_day`` and ``ledger_line``, in ledger
+    order within each host and day (see :func:`ledger_order`): part files are
+    named in partition order, so reading a day's files by name and then by line
+    gives the records back in order. With ``replace_days`` the host-days
+    present in ``outcomes`` replace their old folders and every other folder is
+    left alone; an empty write changes nothing.
     """
-    writer = outcomes.select("ledger_line", "load_day").write.partitionBy("load_day")
+    writer = outcomes.select("ledger_line", "host", "load_day").write.partitionBy("host", "load_day")
     if replace_days:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
@@ -121,21 +122,34 @@ def write_ledger(outcomes: DataFrame, path: str, replace_days: bool = True) -> N
     writer.text(path)
 
 
-def read_ledger_store(spark: SparkSession, path: str, host: str) -> DataFrame:
+def ledger_order(outcomes: DataFrame, order_cols) -> DataFrame:
+    """Range-partition and sort outcomes so each host-day is written in ``order_cols`` order.
+
+    The explicit sort on host and day first means the writer needs no sort of
+    its own that could reorder records within a day.
+    """
+    n = int(outcomes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = ["host", "load_day", *order_cols]
+    return outcomes.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+
+
+def read_ledger_store(spark: SparkSession, path: str, host: str | None = None) -> DataFrame:
     """Read a ledger written by :func:`write_ledger` as parsed rows.
 
-    ``seq`` numbers each day's records from 1 in file-name then line order,
-    counting every stored line (blank ones too) the way a single ledger file
-    would.
+    ``seq`` numbers each host-day's stored lines from 1 in file-name then line
+    order, counting blank lines too, the way a single ledger file would.
     """
-    lines = read_lines(spark, f"{path.rstrip('/')}/load_day=*/*.txt")
-    lines = lines.withColumn("load_day", F.regexp_extract("file_path", r"load_day=([^/]+)/", 1))
+    host_glob = f"host={host}" if host is not None else "host=*"
+    lines = read_lines(spark, f"{path.rstrip('/')}/{host_glob}/load_day=*/*.txt")
+    lines = lines.select(F.regexp_extract("file_path", r"host=([^/]+)/", 1).alias("host"),
+                         F.regexp_extract("file_path", r"load_day=([^/]+)/", 1).alias("load_day"),
+                         "file_name", "line_no", "line")
     # A file's line count is its greatest line number; days are numbered across
     # their files in name order without moving any line.
-    numbered = number_in_order(lines, ["load_day"], "file_name", "line_no", "seq")
+    numbered = number_in_order(lines, ["host", "load_day"], "file_name", "line_no", "seq")
     text = strip_one_cr(F.col("line"))
     parsed = parse_ledger_line(text)
     return (numbered.where(text != "")
-                    .select(F.lit(host).alias("host"), "load_day", "seq",
+                    .select("host", "load_day", "seq",
                             parsed["id"].alias("id"), parsed["status"].alias("status"),
                             parsed["published_at"].alias("published_at")))

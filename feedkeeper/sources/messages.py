@@ -64,16 +64,24 @@ def publish_messages(messages: DataFrame, target: str, topic: str = DEFAULT_TOPI
                      fmt: str = "parquet", options: dict | None = None) -> None:
     """Send ``value`` to the topic with no key.
 
-    Kafka's sink takes ``topic``, ``key`` and ``value`` columns; a file target
-    stores the same columns, so a later read sees what a consumer would.
+    Kafka's sink takes ``topic``, ``key`` and ``value`` columns and assigns
+    partition, offset and time itself. A file target stands in for a topic:
+    each writing task acts as one partition, rows get increasing offsets within
+    it and the time of the write, so a later read sees what a consumer would.
     """
-    out = messages.select(F.lit(None).cast("binary").alias("key"), "value",
-                          F.lit(topic).alias("topic"))
-    writer = out.write.options(**(options or {}))
+    keyless = messages.select(F.lit(None).cast("binary").alias("key"), "value",
+                              F.lit(topic).alias("topic"))
     if fmt == "kafka":
-        writer.format("kafka").option("kafka.bootstrap.servers", target).save()
-    else:
-        writer.mode("append").format(fmt).save(target)
+        (keyless.write.options(**(options or {})).format("kafka")
+                .option("kafka.bootstrap.servers", target).save())
+        return
+    stamped = keyless.select(
+        "key", "value", "topic",
+        F.spark_partition_id().alias("partition"),
+        F.monotonically_increasing_id().alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"))
+    stamped.write.options(**(options or {})).mode("append").format(fmt).save(target)
 
 
 def land_values(df: DataFrame) -> DataFrame:
