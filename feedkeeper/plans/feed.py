@@ -17,7 +17,7 @@ from feedkeeper.functions.ledger import day_key
 from feedkeeper.operators import delivery, liveness
 from feedkeeper.operators.customers import customer_report
 from feedkeeper.operators.publish import publish_records
-from feedkeeper.schemas import CURATED_FIELDS, TOPIC_MESSAGE, string_struct
+from feedkeeper.schemas import CURATED_FIELDS, TOPIC_MESSAGE
 from feedkeeper.session import job_folder
 from feedkeeper.sources.ledger import processed_lines, read_ledger_store
 from feedkeeper.sources.messages import DEFAULT_TOPIC
@@ -25,6 +25,7 @@ from feedkeeper.sources.tables import load_table
 from feedkeeper.streaming.cleanse import (
     curate_landed,
     curate_topic,
+    curated_schema,
     landed_text_stream,
     stream_cleanse_text,
     stream_curated,
@@ -38,13 +39,6 @@ from feedkeeper.streaming.reports import stream_transfer_report as _transfer_str
 PRODUCER_HOST = "producer-local"
 
 
-def _curated_schema(keep: dict[str, T.DataType]) -> T.StructType:
-    fields = list(string_struct(CURATED_FIELDS).fields)
-    fields += [T.StructField(name, dtype, True) for name, dtype in keep.items()]
-    fields.append(T.StructField("load_day", T.StringType(), True))
-    return T.StructType(fields)
-
-
 def publish_source_records(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC,
                            day: str | None = None, host: str = PRODUCER_HOST,
                            out_dir: str | None = None) -> DataFrame:
@@ -71,7 +65,7 @@ def cleanse_landed_records(spark: SparkSession, tables_dir: str, out_dir: str |
     root = out_dir or job_folder(spark, "cleanse-landed")
     lines = stream_table(spark, tables_dir, "landed_lines")
     drain(stream_curated(curate_landed(lines), f"{root}/curated", f"{root}/checkpoint", trigger=None))
-    schema = _curated_schema({"spool_file": T.StringType(), "line_no": T.LongType()})
+    schema = curated_schema({"spool_file": T.StringType(), "line_no": T.LongType()})
     out = spark.read.schema(schema).json(f"{root}/curated")
     return out.select("spool_file", "line_no", *CURATED_FIELDS, "load_day")
 
@@ -83,7 +77,7 @@ def cleanse_topic_records(spark: SparkSession, tables_dir: str, topic: str = DEF
     messages = stream_table(spark, tables_dir, "topic_messages", TOPIC_MESSAGE)
     drain(stream_curated(curate_topic(messages, topic), f"{root}/curated", f"{root}/checkpoint",
                          trigger=None))
-    schema = _curated_schema({"partition": T.IntegerType(), "offset": T.LongType()})
+    schema = curated_schema({"partition": T.IntegerType(), "offset": T.LongType()})
     out = spark.read.schema(schema).json(f"{root}/curated")
     return out.select("partition", "offset", *CURATED_FIELDS, "load_day")
 
@@ -149,7 +143,7 @@ def run_customer_feed(spark: SparkSession, tables_dir: str, as_of=None, host: st
     drain(stream_cleanse_text(landed, f"{root}/curated", f"{root}/checkpoints/cleanse",
                               day_key(F.current_timestamp()), trigger=None))
 
-    schema = _curated_schema({"spool_file": T.StringType(), "line_no": T.LongType()})
+    schema = curated_schema({"spool_file": T.StringType(), "line_no": T.LongType()})
     schema = schema.add("batch", T.StringType())
     curated_rows = spark.read.schema(schema).json(f"{root}/curated")
     ledger = read_ledger_store(spark, f"{root}/ledger", host)
