@@ -16,16 +16,20 @@ from pyspark.sql import functions as F
 
 
 KEYS_PER_SLICE = 20
+# Fewer rows than this per slice are not worth cutting further.
+MIN_ROWS_PER_SLICE = 200_000
 
 
-def _slice_bounds(df: DataFrame, keys, n: int, seed: int = 17) -> list:
+def _slice_bounds(df: DataFrame, keys, n: int, min_rows: int = MIN_ROWS_PER_SLICE,
+                  seed: int = 17) -> list:
     """Up to ``n - 1`` sorted key values that cut ``df`` into ``n`` similar slices.
 
     Taken from a seeded sample of about ``KEYS_PER_SLICE`` keys per slice, so
     the driver receives a bounded number of rows whatever the data size.
     """
     total = df.count()
-    if total == 0 or n <= 1:
+    n = min(n, -(-total // max(1, min_rows)))
+    if n <= 1:
         return []
     wanted = KEYS_PER_SLICE * n
     fraction = min(1.0, 2.0 * wanted / total)
@@ -62,14 +66,15 @@ def _slice_of(df: DataFrame, keys, bounds) -> Column:
     return pick(0, len(lits))
 
 
-def _slices(df: DataFrame, keys, num_slices: int | None) -> DataFrame:
+def _slices(df: DataFrame, keys, num_slices: int | None,
+            min_rows: int = MIN_ROWS_PER_SLICE) -> DataFrame:
     """Tag each row with its slice: contiguous, similar-sized ranges of ``keys``."""
     n = num_slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.withColumn("_slice", _slice_of(df, keys, _slice_bounds(df, keys, n)))
+    return df.withColumn("_slice", _slice_of(df, keys, _slice_bounds(df, keys, n, min_rows)))
 
 
 def with_next(df: DataFrame, group_cols, order_cols, carry_cols, prefix: str = "next_",
-              num_slices: int | None = None) -> DataFrame:
+              num_slices: int | None = None, min_rows_per_slice: int = MIN_ROWS_PER_SLICE) -> DataFrame:
     """Add, for every row, the ``carry_cols`` of the next row of its group.
 
     Equivalent to ``lead(c).over(Window.partitionBy(group).orderBy(order))`` for
@@ -78,7 +83,7 @@ def with_next(df: DataFrame, group_cols, order_cols, carry_cols, prefix: str = "
     slice.
     """
     group_cols, order_cols, carry_cols = list(group_cols), list(order_cols), list(carry_cols)
-    sliced = _slices(df, [*group_cols, *order_cols], num_slices)
+    sliced = _slices(df, [*group_cols, *order_cols], num_slices, min_rows_per_slice)
 
     in_slice = Window.partitionBy(*group_cols, "_slice").orderBy(*order_cols)
     local = sliced.select(
@@ -107,7 +112,8 @@ def with_next(df: DataFrame, group_cols, order_cols, carry_cols, prefix: str = "
 
 def latest_at_or_before(probes: DataFrame, events: DataFrame, by: str, probe_time: str,
                         event_time: str, probe_key: str, event_keys, out_col: str = "latest_at",
-                        num_slices: int | None = None) -> DataFrame:
+                        num_slices: int | None = None,
+                        min_rows_per_slice: int = MIN_ROWS_PER_SLICE) -> DataFrame:
     """As-of lookup: for every probe, the greatest event time at or before it.
 
     ``probes`` and ``events`` share the key column ``by`` (for example a
@@ -129,7 +135,7 @@ def latest_at_or_before(probes: DataFrame, events: DataFrame, by: str, probe_tim
         *probe_cols)
     # Events sort before probes at the same time: an event at the probe's
     # instant counts as "at or before".
-    sliced = _slices(ev.unionByName(pr), ["_by", "_t", "_kind", "_tie"], num_slices)
+    sliced = _slices(ev.unionByName(pr), ["_by", "_t", "_kind", "_tie"], num_slices, min_rows_per_slice)
 
     upto = (Window.partitionBy("_by", "_slice").orderBy("_t", "_kind", "_tie")
                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -25,7 +25,8 @@ def test_with_next_matches_lead(spark):
     expected = df.select("host", "day", "seq", F.lead("ts").over(
         Window.partitionBy("host", "day").orderBy("ts", "seq")).alias("next_ts"))
     for slices in (1, 3, 16):
-        got = with_next(df, ["host", "day"], ["ts", "seq"], ["ts"], num_slices=slices)
+        got = with_next(df, ["host", "day"], ["ts", "seq"], ["ts"], num_slices=slices,
+                        min_rows_per_slice=1)
         assert sorted(got.select("host", "day", "seq", "next_ts").collect()) == sorted(expected.collect())
 
 
@@ -43,5 +44,16 @@ def test_latest_at_or_before_matches_brute_force(spark):
         expected[tick_id] = max(times) if times else None
     for slices in (2, 7):
         got = latest_at_or_before(probes, events, by="host", probe_time="as_of", event_time="ts",
-                                  probe_key="tick_id", event_keys=["day", "seq"], num_slices=slices)
+                                  probe_key="tick_id", event_keys=["day", "seq"], num_slices=slices,
+                                  min_rows_per_slice=1)
         assert {r.tick_id: r.latest_at for r in got.collect()} == expected
+
+
+def test_slices_split_a_hot_group(spark):
+    from feedkeeper.operators.ordered import _slices
+
+    df = _events(spark)
+    sliced = _slices(df, ["host", "day", "ts", "seq"], 8, min_rows=1)
+    hot = sliced.where("host = 'hot' and day = 'd1'").groupBy("_slice").count().collect()
+    assert len(hot) >= 4
+    assert max(r["count"] for r in hot) < 0.5 * sum(r["count"] for r in hot)
