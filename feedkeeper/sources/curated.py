@@ -63,6 +63,9 @@ def read_curated_records(lines: DataFrame, day: str | None = None,
     not a JSON object. Output: ``load_day, file_name, line_no`` and the curated
     fields in curated order.
     """
+    if day is not None:
+        # The folder name ends in the day: a suffix test reaches the scan.
+        lines = lines.where(F.col(day_col).endswith(day))
     rows = record_lines(lines, day_col)
     if day is not None:
         rows = rows.where(F.col("load_day") == day)

@@ -19,6 +19,13 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Ledger stamps, day keys and message times are UTC: pin the session clock."""
+    if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table; Parquet gives column pruning and filter push-down."""
+    use_utc(spark)
     return spark.read.parquet(table_path(tables_dir, name))

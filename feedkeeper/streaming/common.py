@@ -14,6 +14,9 @@ REPORT_INTERVAL = "3 seconds"
 def stream_table(spark: SparkSession, tables_dir: str, name: str, schema=None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A folder's ``<name>.parquet`` files as a stream; new files are picked up as they land."""
+    from feedkeeper.sources.tables import use_utc
+
+    use_utc(spark)
     if schema is None:
         schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")

@@ -64,10 +64,11 @@ def stream_transfer_report(ledger_lines: DataFrame, load_processed: Callable[[],
     def refresh(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            batch.select("load_day", "status", "records").write.mode("overwrite").parquet(
+            # Both tables hold one row per day (and status): write each as one file.
+            batch.select("load_day", "status", "records").coalesce(1).write.mode("overwrite").parquet(
                 f"{report_dir}/status_distribution")
-            transfer_from_status_counts(batch, load_processed()).write.mode("overwrite").parquet(
-                f"{report_dir}/transfer_report")
+            transfer_from_status_counts(batch, load_processed()).coalesce(1).write.mode(
+                "overwrite").parquet(f"{report_dir}/transfer_report")
         finally:
             batch.unpersist()
 
@@ -106,7 +107,9 @@ def stream_customer_report(curated_lines: DataFrame, report_dir: str, checkpoint
         try:
             for name, frame in (("customer_report", finish_customer_report(merged)),
                                 ("country_histogram", histogram_from_partials(merged))):
-                (frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                # One row per day and country at most: one small file per day.
+                (frame.repartition("load_day").write.mode("overwrite")
+                      .option("partitionOverwriteMode", "dynamic")
                       .partitionBy("load_day").parquet(f"{report_dir}/{name}"))
         finally:
             merged.unpersist()
