@@ -57,12 +57,14 @@ def processed_count(processed: DataFrame, by=("load_day",)) -> DataFrame:
                      .withColumn("started", F.col("processed") > 0))
 
 
-def transfer_report(ledger: DataFrame, processed: DataFrame, by=("load_day",)) -> DataFrame:
+def transfer_report(ledger: DataFrame, processed: DataFrame, by=("load_day",),
+                    extra_aggs=()) -> DataFrame:
     """Published, succeeded, failed, latest stamp and processed, per group.
 
     Both inputs are stacked and counted in a single aggregation instead of
     aggregating each and joining: one shuffle, and a day present in only one
-    ledger gets zeros for the other.
+    ledger gets zeros for the other. ``extra_aggs`` are further aggregate
+    columns over the ledger rows, computed in the same pass.
     """
     by = list(by)
     stacked = (ledger.select(*by, "id", "status", "published_at",
@@ -76,7 +78,8 @@ def transfer_report(ledger: DataFrame, processed: DataFrame, by=("load_day",)) -
         F.count_if(F.col("status") == SUCCESS).alias("succeeded"),
         F.count_if(F.col("status") == FAILURE).alias("failed"),
         compact_timestamp(F.max("published_at")).alias("latest_stamp"),
-        F.count("_processed_id").alias("processed"))
+        F.count("_processed_id").alias("processed"),
+        *extra_aggs)
 
 
 def daily_publish_rate(ledger: DataFrame, by=("host", "load_day")) -> DataFrame:
@@ -110,3 +113,13 @@ def rewrite_ledger_lines(ledger: DataFrame) -> DataFrame:
     return (ledger.where(F.col("status").isNotNull() & F.col("published_at").isNotNull())
                   .select("host", "load_day", "seq",
                           format_ledger_line("id", "status", "published_at").alias("line")))
+
+
+def hourly_publish_counts(ledger: DataFrame, by=("host", "load_day")) -> DataFrame:
+    """Records, successes and failures per group and UTC hour of publish time."""
+    hour = F.date_trunc("hour", F.col("published_at"))
+    return (ledger.where(F.col("published_at").isNotNull())
+                  .groupBy(*by, hour.alias("hour"))
+                  .agg(F.count(F.lit(1)).alias("records"),
+                       F.count_if(F.col("status") == SUCCESS).alias("succeeded"),
+                       F.count_if(F.col("status") == FAILURE).alias("failed")))

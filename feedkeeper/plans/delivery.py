@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedkeeper.functions.ledger import age_seconds
 from feedkeeper.operators import delivery as counts
 from feedkeeper.operators import liveness
 from feedkeeper.operators.customers import customer_report as _customer_report
@@ -136,6 +137,11 @@ def etl_readiness_gate(spark: SparkSession, tables_dir: str, as_of=None, fresh_b
         "host", "latest_at", "age_seconds", "ready")
 
 
+def hourly_publish_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records, successes and failures per producer host, day and hour: the publish rate chart."""
+    return counts.hourly_publish_counts(ledger(spark, tables_dir))
+
+
 def feed_status_at_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Liveness and readiness of the producer feed at every monitor check."""
     ticks = load_table(spark, tables_dir, "monitor_ticks")
@@ -157,11 +163,13 @@ def monitor_day_dashboard(spark: SparkSession, tables_dir: str, as_of=None,
     """
     parsed = ledger(spark, tables_dir)
     at = newest_publish(parsed) if as_of is None else F.lit(as_of).cast("timestamp")
-    transfer = counts.transfer_report(parsed, processed(spark, tables_dir))
-    status = liveness.feed_liveness(parsed, at, idle_after, by=("load_day",)).select("load_day", "status")
+    # Liveness is one more aggregate of the same ledger pass.
+    latest = F.max(F.when(F.col("published_at") <= at, F.col("published_at"))).alias("_latest")
+    transfer = counts.transfer_report(parsed, processed(spark, tables_dir), extra_aggs=[latest])
+    status = liveness.liveness_status(age_seconds("_latest", at), idle_after)
+    transfer = transfer.withColumn("status", status).drop("_latest")
     customers = _customer_report(extract_id_country(load_table(spark, tables_dir, "curated_lines")))
-    days = (transfer.join(status, "load_day", "left")
-                    .join(customers, "load_day", "full_outer"))
+    days = transfer.join(customers, "load_day", "full_outer")
     zero = F.lit(0).cast("long")
     return days.select(
         "load_day",
@@ -370,3 +378,11 @@ SELECT tick_id, host, as_of, latest_at, age_seconds,
        coalesce(age_seconds < 2 OR age_seconds > 10, true) AS ready
 FROM joined
 """
+
+HOURLY_PUBLISH_COUNTS_SQL = f"""
+SELECT host, load_day, date_trunc('hour', published_at) AS hour, count(*) AS records,
+       count(*) FILTER (WHERE status = 'SUCCESS') AS succeeded,
+       count(*) FILTER (WHERE status = 'FAILURE') AS failed
+FROM ({PARSED_PUBLISH_LEDGER_SQL}) WHERE published_at IS NOT NULL
+GROUP BY host, load_day, date_trunc('hour', published_at)
+"""
