@@ -25,7 +25,7 @@ def _slice_bounds(df: DataFrame, keys, n: int, min_rows: int = MIN_ROWS_PER_SLIC
     """Up to ``n - 1`` sorted key values that cut ``df`` into ``n`` similar slices.
 
     Taken from a seeded sample of about ``KEYS_PER_SLICE`` keys per slice, so
-    the driver receives a bounded number of rows whatever the data size.
+    Spark's driver receives a bounded number of rows whatever the data size.
     """
     total = df.count()
     n = min(n, -(-total // max(1, min_rows)))

@@ -101,7 +101,7 @@ def consolidate_day_extract(spark: SparkSession, tables_dir: str, out_dir: str |
     return consolidate(spark, lines, out_dir)
 
 
-# Reference SQL (DuckDB) over the same tables: a whole-word occurrence is a
+# Expected results as DuckDB SQL over the same tables: a whole-word occurrence is a
 # token equal to the word when text is split at every non-word character.
 GENDER_WORD_COUNTS_SQL = r"""
 SELECT regexp_extract(day_dir, '([0-9]{8})$', 1) AS load_day,

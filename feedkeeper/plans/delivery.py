@@ -183,7 +183,7 @@ def monitor_day_dashboard(spark: SparkSession, tables_dir: str, as_of=None,
     )
 
 
-# Reference SQL (DuckDB) over the same tables. The parsed ledger, written once
+# Expected results as DuckDB SQL over the same tables. The parsed ledger, written once
 # and used by the ledger figures below.
 PARSED_PUBLISH_LEDGER_SQL = r"""
 WITH stripped AS (

@@ -50,7 +50,10 @@ def _tracker(idle_after: int):
             for pdf in batches:
                 if pdf.empty:
                     continue
-                top = pdf.sort_values(["epoch", "ledger_file", "line_no"]).iloc[-1]
+                # Latest by time, then ledger file, then line: linear, no sort.
+                top = pdf[pdf["epoch"] == pdf["epoch"].max()]
+                top = top[top["ledger_file"] == top["ledger_file"].max()]
+                top = top.loc[top["line_no"].idxmax()]
                 cand = (int(top["epoch"]), top["id"], top["ledger_file"], int(top["line_no"]))
                 if best is None or (cand[0], cand[2], cand[3]) > (best[0], best[2], best[3]):
                     best = cand
