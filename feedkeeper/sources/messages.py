@@ -89,6 +89,18 @@ def land_values(df: DataFrame) -> DataFrame:
     return df.where(F.col("value").isNotNull()).select(F.col("value").cast("string").alias("value"))
 
 
+def read_messages(spark: SparkSession, path: str, schema=RAW_MESSAGE) -> DataFrame:
+    """Read JSON-lines message files with a fixed schema, one row per non-blank line.
+
+    Keys match exactly, unknown keys are dropped, missing keys are null and a
+    line that is not a JSON object gives a row of nulls; only a line's first
+    object is read. Adds ``spool_file`` (the file's path).
+    """
+    return (spark.read.schema(schema).options(**STRICT_JSON).json(path)
+                 .select(F.col("_metadata.file_path").alias("spool_file"),
+                         *[f.name for f in schema.fields]))
+
+
 def parse_messages(lines: DataFrame, text_col: str = "line", keep=("spool_file", "line_no")) -> DataFrame:
     """Parse JSON message lines into the eight-field raw schema, without cleansing.
 

@@ -16,6 +16,7 @@ from feedkeeper.sources.ledger import (
     write_ledger,
 )
 from feedkeeper.sources.lines import read_lines
+from feedkeeper.sources.messages import read_messages
 from feedkeeper.schemas import SOURCE_RECORD
 
 
@@ -112,3 +113,12 @@ def test_consolidate_replaces_only_rerun_days(spark, workdir):
     got = {(r.load_day, r.value) for r in spark.read.text(f"{workdir}/out").collect()}
     assert got == {("d1", "z"), ("d2", "y")}
     assert spark.read.text(f"{workdir}/out/load_day=d2").count() == 1
+
+
+def test_read_messages_from_files(spark, workdir):
+    # Made-up landed lines: a trailing comma, two glued objects, junk and a blank line.
+    _write(f"{workdir}/landing/spool-1.txt",
+           '{"id":1,"country":"peru","ref":7},\n{"id":"2"}{"id":3}\nnot json\n\n{"Country":"X"}\n')
+    rows = read_messages(spark, f"{workdir}/landing").collect()
+    assert sorted((r.id, r.country) for r in rows if r.id) == [("1", "peru"), ("2", None)]
+    assert len(rows) == 4
