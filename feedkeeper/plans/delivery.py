@@ -369,7 +369,7 @@ WITH ledger AS ({PARSED_PUBLISH_LEDGER_SQL}),
 ev AS (SELECT host, published_at FROM ledger WHERE published_at IS NOT NULL),
 ticks AS (SELECT tick_id, host, as_of, timezone('UTC', as_of) AS at FROM monitor_ticks),
 joined AS (
-  SELECT t.tick_id, t.host, t.as_of, e.published_at AS latest_at,
+  SELECT t.tick_id, t.host, t.at AS as_of, e.published_at AS latest_at,
          (floor(epoch(t.at)) - epoch(e.published_at))::BIGINT AS age_seconds
   FROM ticks t ASOF LEFT JOIN ev e ON t.host = e.host AND e.published_at <= t.at
 )
