@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +26,7 @@ from feedkeeper.operators.customers import (
 )
 from feedkeeper.operators.delivery import processed_count
 from feedkeeper.schemas import FAILURE, SUCCESS
+from feedkeeper.session import checkpoint_root
 from feedkeeper.sources.curated import extract_id_country
 from feedkeeper.sources.ledger import parse_publish_ledger
 from feedkeeper.streaming.common import REPORT_INTERVAL, with_trigger
@@ -77,42 +79,69 @@ def stream_transfer_report(ledger_lines: DataFrame, load_processed: Callable[[],
     return with_trigger(writer, trigger).start()
 
 
+def _read_state(spark, path: str, schema: T.StructType, days) -> DataFrame:
+    """The stored per-day state for ``days``; empty before the first batch."""
+    try:
+        state = spark.read.schema(schema).parquet(path)
+        state.schema  # resolve the path now
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err.getCondition() or err):
+            raise
+        return spark.createDataFrame([], schema)
+    return state.where(F.col("load_day").isin(days))
+
+
 def stream_customer_report(curated_lines: DataFrame, report_dir: str, checkpoint: str,
                            trigger: str | None = REPORT_INTERVAL) -> StreamingQuery:
     """Keep ``customer_report`` and ``country_histogram`` current under ``report_dir``.
 
-    Exact distinct counts cannot be kept as streaming state, so every
-    micro-batch stores its partial aggregates (per day and country, per day and
-    id) under ``_partials/batch=<id>``; a replayed batch overwrites its own
-    folder. The report is then recomputed only for the days the batch touched,
-    from those days' partials, and written over those days alone.
+    Exact distinct counts cannot be kept as streaming aggregation state, so the
+    state is a table of mergeable partial aggregates per day (per country, per
+    id) under ``_state``. Each micro-batch merges its own partials into the
+    state of the days it touched, then rewrites those days' reports. Work per
+    batch follows the size of the touched days' state, not the number of past
+    batches. Every state row records the last batch merged into it, so a batch
+    replayed after a failure is not merged twice.
     """
     rows = extract_id_country(curated_lines)
-    partials_root = f"{report_dir}/_partials"
+    state_path = f"{report_dir}/_state"
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        pieces = customer_partials(batch, by=("load_day",))
-        folder = f"{partials_root}/batch={batch_id:012d}"
-        pieces.write.mode("overwrite").partitionBy("load_day").parquet(folder)
-        # Partition values are read back as text, never inferred as numbers.
-        stored = T.StructType([f for f in pieces.schema.fields if f.name != "load_day"]
-                              + [T.StructField("batch", T.StringType()),
-                                 T.StructField("load_day", T.StringType())])
-        touched = (spark.read.schema(stored).option("basePath", partials_root).parquet(folder)
-                        .select("load_day").distinct())
-        everything = spark.read.schema(stored).parquet(partials_root).drop("batch")
-        merged = merge_customer_partials(everything.join(touched, "load_day", "left_semi"))
-        merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
+        checkpoint_root(spark)  # checkpoint() below needs the shared folder set
+        pieces = customer_partials(batch, by=("load_day",)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            for name, frame in (("customer_report", finish_customer_report(merged)),
-                                ("country_histogram", histogram_from_partials(merged))):
+            # Days present in one micro-batch: a handful of rows.
+            touched = [r.load_day for r in pieces.select("load_day").distinct().collect()]
+            if not touched:
+                return
+            schema = T.StructType([f for f in pieces.schema.fields if f.name != "load_day"]
+                                  + [T.StructField("_upto", T.LongType()),
+                                     T.StructField("load_day", T.StringType())])
+            state = _read_state(spark, state_path, schema, touched)
+            done = {r.load_day for r in state.where(F.col("_upto") >= batch_id)
+                                            .select("load_day").distinct().collect()}
+            todo = [d for d in touched if d not in done]
+            if todo:
+                stacked = (state.where(F.col("load_day").isin(todo)).drop("_upto")
+                                .unionByName(pieces.where(F.col("load_day").isin(todo))))
+                merged = (merge_customer_partials(stacked)
+                          .withColumn("_upto", F.lit(batch_id).cast("long"))
+                          .select(*[f.name for f in schema.fields]))
+                # Cut the read of the state before overwriting those days of it.
+                merged = merged.checkpoint(eager=True)
+                (merged.repartition("load_day").write.mode("overwrite")
+                       .option("partitionOverwriteMode", "dynamic")
+                       .partitionBy("load_day").parquet(state_path))
+            current = _read_state(spark, state_path, schema, touched).drop("_upto")
+            for name, frame in (("customer_report", finish_customer_report(current)),
+                                ("country_histogram", histogram_from_partials(current))):
                 # One row per day and country at most: one small file per day.
                 (frame.repartition("load_day").write.mode("overwrite")
                       .option("partitionOverwriteMode", "dynamic")
                       .partitionBy("load_day").parquet(f"{report_dir}/{name}"))
         finally:
-            merged.unpersist()
+            pieces.unpersist()
 
     writer = rows.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()
