@@ -46,7 +46,8 @@ def age_seconds(ts, as_of) -> Column:
 
 def strip_one_cr(c) -> Column:
     """Drop one trailing carriage return left by a Windows line ending."""
-    return F.regexp_replace(_col(c), r"\r\z", "")
+    c = _col(c)
+    return F.when(c.endswith("\r"), F.substring(c, F.lit(1), F.length(c) - 1)).otherwise(c)
 
 
 def format_ledger_line(id_col, status, ts) -> Column:
@@ -60,13 +61,17 @@ def parse_ledger_line(c) -> Column:
 
     A line that is not shaped like a ledger record gives three nulls; an id of
     'None' or empty gives a null id. The caller drops the trailing carriage
-    return first (see :func:`strip_one_cr`).
+    return first (see :func:`strip_one_cr`). One pattern check per line; the
+    fields are then cut out by position: the stamp is the last 14 characters,
+    the status follows the last ':' before it, the id is everything between
+    '[id]=' and the status.
     """
     c = _col(c)
     ok = c.rlike(LEDGER_LINE_PATTERN)
-    raw_id = F.regexp_extract(c, LEDGER_LINE_PATTERN, 1)
-    status = F.regexp_extract(c, LEDGER_LINE_PATTERN, 2)
-    stamp = F.regexp_extract(c, LEDGER_LINE_PATTERN, 3)
+    stamp = F.substring(c, -14, 14)
+    body = F.substring(c, F.lit(6), F.length(c) - 20)  # '<id>:<status>'
+    status = F.substring_index(body, ":", -1)
+    raw_id = F.substring(body, F.lit(1), F.length(body) - F.length(status) - 1)
     return F.struct(
         F.when(ok & ~raw_id.isin(*MISSING_IDS), raw_id).alias("id"),
         F.when(ok, status).alias("status"),
