@@ -59,3 +59,10 @@ def drain_without_timers(start) -> StreamingQuery:
     finally:
         spark.conf.set(key, before)
     return drain(query)
+
+
+def preview_batches(stream: DataFrame, n: int = 20, trigger: str | None = None) -> StreamingQuery:
+    """Print the first ``n`` rows and the schema of every micro-batch to the console."""
+    stream.printSchema()
+    writer = stream.writeStream.format("console").option("numRows", n).option("truncate", "false")
+    return with_trigger(writer, trigger).start()
