@@ -45,8 +45,8 @@ def drain_without_timers(start) -> StreamingQuery:
 
     Queries with processing-time timeouts keep scheduling empty batches to fire
     their timers, so a drained run would never end. ``start`` is called with the
-    session set to skip empty batches (the setting is read when a query starts)
-    and the previous setting is restored afterwards.
+    session set to skip empty batches; the query copies the session settings on
+    its own thread, so the previous setting is restored only once it has ended.
     """
     from pyspark.sql import SparkSession
 
@@ -55,10 +55,9 @@ def drain_without_timers(start) -> StreamingQuery:
     before = spark.conf.get(key, "true")
     spark.conf.set(key, "false")
     try:
-        query = start()
+        return drain(start())
     finally:
         spark.conf.set(key, before)
-    return drain(query)
 
 
 def preview_batches(stream: DataFrame, n: int = 20, trigger: str | None = None) -> StreamingQuery:
