@@ -115,7 +115,7 @@ def stream_feed_liveness(spark: SparkSession, tables_dir: str, out_dir: str | No
     root = out_dir or job_folder(spark, "liveness")
     ledger_lines = stream_table(spark, tables_dir, "publish_ledger")
     # The per-host timers would keep a drained run going; run it without empty batches.
-    drain_without_timers(lambda: _liveness_stream(ledger_lines, f"{root}/events", f"{root}/checkpoint",
+    drain_without_timers(spark, lambda: _liveness_stream(ledger_lines, f"{root}/events", f"{root}/checkpoint",
                                                   trigger=None))
     return current_liveness(spark.read.parquet(f"{root}/events"))
 

@@ -40,7 +40,7 @@ def drain(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def drain_without_timers(start) -> StreamingQuery:
+def drain_without_timers(spark: SparkSession, start) -> StreamingQuery:
     """Start a query with ``availableNow`` and no empty batches, and wait for it.
 
     Queries with processing-time timeouts keep scheduling empty batches to fire
@@ -48,9 +48,6 @@ def drain_without_timers(start) -> StreamingQuery:
     session set to skip empty batches; the query copies the session settings on
     its own thread, so the previous setting is restored only once it has ended.
     """
-    from pyspark.sql import SparkSession
-
-    spark = SparkSession.getActiveSession()
     key = "spark.sql.streaming.noDataMicroBatches.enabled"
     before = spark.conf.get(key, "true")
     spark.conf.set(key, "false")
