@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def consolidate(spark: SparkSession, lines: DataFrame, out_dir: str, day_col: str = "load_day",
