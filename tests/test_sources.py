@@ -122,3 +122,23 @@ def test_read_messages_from_files(spark, workdir):
     rows = read_messages(spark, f"{workdir}/landing").collect()
     assert sorted((r.id, r.country) for r in rows if r.id) == [("1", "peru"), ("2", None)]
     assert len(rows) == 4
+
+
+def test_ledger_files_from_disk(spark, workdir):
+    from feedkeeper.operators import delivery
+    from feedkeeper.sources.ledger import parse_publish_ledger, processed_lines, publish_ledger_lines_from_files
+
+    # Made-up ledgers: Windows line endings, an id holding ':', a line cut off mid-write.
+    _write(f"{workdir}/ledgers/producer-a/20191111_WAL.dat",
+           "[id]=1:SUCCESS:20191111212643\r\n[id]=x:y:FAILURE:20191111212647\r\n\r\n[id]=3:SUCC")
+    _write(f"{workdir}/ledgers/producer-b/20191111_WAL.dat", "[id]=None:SUCCESS:20191111212650\n")
+    _write(f"{workdir}/processed/cleanse-a/20191111_Processed.dat", "ID:STATUS:TIMESTAMP\n1:PROCESSED:20191111212700\n")
+    lines = publish_ledger_lines_from_files(spark, f"{workdir}/ledgers")
+    parsed = parse_publish_ledger(lines)
+    got = sorted((r.host, r.seq, r.id, r.status) for r in parsed.collect())
+    assert got == [("producer-a", 1, "1", "SUCCESS"), ("producer-a", 2, "x:y", "FAILURE"),
+                   ("producer-a", 4, None, None), ("producer-b", 1, None, "SUCCESS")]
+    processed = processed_lines(processed_ledger_lines_from_files(spark, f"{workdir}/processed"))
+    r = delivery.transfer_report(parsed, processed).first()
+    assert (r.load_day, r.published, r.succeeded, r.failed, r.latest_stamp, r.processed) == \
+        ("20191111", 2, 2, 1, "20191111212650", 1)
