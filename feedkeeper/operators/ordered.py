@@ -88,15 +88,15 @@ def with_next(df: DataFrame, group_cols, order_cols, carry_cols, prefix: str = "
     in_slice = Window.partitionBy(*group_cols, "_slice").orderBy(*order_cols)
     local = sliced.select(
         "*",
+        F.lag(F.lit(True)).over(in_slice).isNull().alias("_first_in_slice"),
         F.lead(F.lit(True)).over(in_slice).isNull().alias("_last_in_slice"),
         *[F.lead(c).over(in_slice).alias(prefix + c) for c in carry_cols],
     )
 
-    # The first row of every (group, slice): one row per group and slice.
-    order_key = F.struct(*order_cols)
-    heads = sliced.groupBy(*group_cols, "_slice").agg(
-        F.min_by(F.struct(*carry_cols), order_key).alias("_head"))
-    # For each slice, the first row of the group's next slice.
+    # The first row of every (group, slice), from the same window pass: one row
+    # per group and slice. For each slice, the first row of the group's next slice.
+    heads = local.where("_first_in_slice").select(*group_cols, "_slice",
+                                                  F.struct(*carry_cols).alias("_head"))
     next_slice = Window.partitionBy(*group_cols).orderBy("_slice")
     following = heads.select(*group_cols, "_slice",
                              F.lead("_head").over(next_slice).alias("_following"))
@@ -139,9 +139,13 @@ def latest_at_or_before(probes: DataFrame, events: DataFrame, by: str, probe_tim
 
     upto = (Window.partitionBy("_by", "_slice").orderBy("_t", "_kind", "_tie")
                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = sliced.withColumn("_local", F.max("_ev").over(upto))
+    in_slice = Window.partitionBy("_by", "_slice").orderBy("_t", "_kind", "_tie")
+    local = sliced.select("*", F.max("_ev").over(upto).alias("_local"),
+                          F.lead(F.lit(True)).over(in_slice).isNull().alias("_last_in_slice"))
 
-    per_slice = sliced.groupBy("_by", "_slice").agg(F.max("_ev").alias("_slice_max"))
+    # The running maximum at a slice's last row is the slice's maximum: taken
+    # from the same window pass, one row per key and slice.
+    per_slice = local.where("_last_in_slice").select("_by", "_slice", F.col("_local").alias("_slice_max"))
     earlier = (Window.partitionBy("_by").orderBy("_slice")
                      .rowsBetween(Window.unboundedPreceding, -1))
     carried = per_slice.select("_by", "_slice", F.max("_slice_max").over(earlier).alias("_carried"))
