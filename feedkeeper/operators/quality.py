@@ -50,3 +50,24 @@ def duplicate_payloads(messages: DataFrame) -> DataFrame:
                          F.max("timestamp").alias("last_at"))
                     .where(F.col("copies") > 1)
                     .select(F.col("value").cast("string").alias("value"), "copies", "first_at", "last_at"))
+
+
+def id_reconciliation(ledger: DataFrame, curated: DataFrame) -> DataFrame:
+    """Per customer id: publish successes and failures, curated records, first and last publish.
+
+    Both sides are reduced to one row per id before they are joined, so a
+    dominant id is one row on each side; ids seen on only one side get zeros.
+    """
+    published = (ledger.where(F.col("id").isNotNull())
+                       .groupBy("id").agg(F.count_if(F.col("status") == SUCCESS).alias("succeeded"),
+                                          F.count_if(F.col("status") != SUCCESS).alias("not_succeeded"),
+                                          F.min("published_at").alias("first_published_at"),
+                                          F.max("published_at").alias("last_published_at")))
+    landed = (curated.where(F.col("id").isNotNull())
+                     .groupBy("id").agg(F.count(F.lit(1)).alias("curated")))
+    zero = F.lit(0).cast("long")
+    return (published.join(landed, "id", "full_outer")
+                     .select("id", F.coalesce("succeeded", zero).alias("succeeded"),
+                             F.coalesce("not_succeeded", zero).alias("not_succeeded"),
+                             F.coalesce("curated", zero).alias("curated"),
+                             "first_published_at", "last_published_at"))

@@ -14,6 +14,7 @@ from feedkeeper.functions.ledger import age_seconds
 from feedkeeper.operators import delivery as counts
 from feedkeeper.operators import liveness
 from feedkeeper.operators.customers import customer_report as _customer_report
+from feedkeeper.operators.quality import id_reconciliation as _reconcile
 from feedkeeper.operators.quality import published_not_curated as _not_curated
 from feedkeeper.sources.curated import extract_id_country
 from feedkeeper.sources.ledger import parse_publish_ledger as _parse_ledger
@@ -154,6 +155,12 @@ def published_not_curated(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _not_curated(ledger(spark, tables_dir), curated)
 
 
+def id_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer id: publish outcomes against curated records."""
+    curated = extract_id_country(load_table(spark, tables_dir, "curated_lines"))
+    return _reconcile(ledger(spark, tables_dir), curated)
+
+
 def monitor_day_dashboard(spark: SparkSession, tables_dir: str, as_of=None,
                           idle_after: int = 10) -> DataFrame:
     """The monitor page per day: liveness at ``as_of``, delivery and customer figures.
