@@ -8,7 +8,7 @@ published (age under ``fresh_below``) or has gone quiet (age over
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedkeeper.functions.ledger import age_seconds
@@ -39,8 +39,15 @@ def latest_by_host(ledger: DataFrame, as_of, by=("host",)) -> DataFrame:
     """Per host, the greatest publish time at or before ``as_of`` (null if none).
 
     Every host in the ledger gets a row, even one with no record before
-    ``as_of``. A partial aggregate per task keeps a busy host cheap.
+    ``as_of``. A partial aggregate per task keeps a busy host cheap. With
+    ``as_of=None`` the time is the newest publish time of the whole ledger:
+    every record is then at or before it, so it is the greatest of the
+    per-group latest times, taken over those few rows without a second pass.
     """
+    if as_of is None:
+        latest = ledger.groupBy(*by).agg(F.max("published_at").alias("latest_at"))
+        newest = F.max("latest_at").over(Window.partitionBy())
+        return latest.withColumn("age_seconds", age_seconds("latest_at", newest))
     at = _as_of_col(as_of)
     latest = F.max(F.when(F.col("published_at") <= at, F.col("published_at")))
     return (ledger.groupBy(*by).agg(latest.alias("latest_at"))

@@ -7,7 +7,7 @@ time in the ledger, which is what a monitor looking at the latest data sees.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedkeeper.functions.ledger import age_seconds
@@ -31,11 +31,6 @@ def processed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return processed_lines(load_table(spark, tables_dir, "processed_ledger"))
 
 
-def newest_publish(parsed: DataFrame) -> Column:
-    """The newest publish time in a parsed ledger, as a scalar subquery."""
-    return parsed.select(F.max("published_at")).scalar()
-
-
 def parse_publish_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ledger lines parsed into id, status and publish time."""
     return ledger(spark, tables_dir)
@@ -125,16 +120,14 @@ def feed_liveness_as_of(spark: SparkSession, tables_dir: str, as_of=None,
                         idle_after: int = 10) -> DataFrame:
     """Per producer host, whether its feed is streaming at ``as_of``."""
     parsed = ledger(spark, tables_dir)
-    at = newest_publish(parsed) if as_of is None else as_of
-    return liveness.feed_liveness(parsed, at, idle_after).select("host", "latest_at", "age_seconds", "status")
+    return liveness.feed_liveness(parsed, as_of, idle_after).select("host", "latest_at", "age_seconds", "status")
 
 
 def etl_readiness_gate(spark: SparkSession, tables_dir: str, as_of=None, fresh_below: int = 2,
                        idle_after: int = 10) -> DataFrame:
     """Per producer host, whether cleansing may claim landed data at ``as_of``."""
     parsed = ledger(spark, tables_dir)
-    at = newest_publish(parsed) if as_of is None else as_of
-    return liveness.etl_gate(parsed, at, fresh_below, idle_after).select(
+    return liveness.etl_gate(parsed, as_of, fresh_below, idle_after).select(
         "host", "latest_at", "age_seconds", "ready")
 
 
@@ -169,9 +162,16 @@ def monitor_day_dashboard(spark: SparkSession, tables_dir: str, as_of=None,
     cheap whatever the size of the ledgers and curated folders.
     """
     parsed = ledger(spark, tables_dir)
-    at = newest_publish(parsed) if as_of is None else F.lit(as_of).cast("timestamp")
+    if as_of is None:
+        # Newest publish time of the whole ledger: every record is at or before
+        # it, so each day's latest is its maximum and the newest is the maximum
+        # over the days' rows, with no second pass over the ledger.
+        latest = F.max("published_at").alias("_latest")
+        at = F.max("_latest").over(Window.partitionBy())
+    else:
+        at = F.lit(as_of).cast("timestamp")
+        latest = F.max(F.when(F.col("published_at") <= at, F.col("published_at"))).alias("_latest")
     # Liveness is one more aggregate of the same ledger pass.
-    latest = F.max(F.when(F.col("published_at") <= at, F.col("published_at"))).alias("_latest")
     transfer = counts.transfer_report(parsed, processed(spark, tables_dir), extra_aggs=[latest])
     status = liveness.liveness_status(age_seconds("_latest", at), idle_after)
     transfer = transfer.withColumn("status", status).drop("_latest")
