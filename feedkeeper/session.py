@@ -1,9 +1,9 @@
 """Spark session settings and the shared working folder for jobs that write.
 
-Every job in this package is a plain DataFrame program; the settings here only
-make a local session behave like a well-tuned cluster session (UTC clock,
-adaptive execution, Arrow transfer) and never override what a cluster already
-configured.
+Every job in this package is a plain DataFrame program. ``build_session``
+gives a local session the settings a cluster session should have (UTC clock,
+adaptive execution, Arrow transfer); on a cluster, set them in the cluster's
+configuration instead.
 """
 
 from __future__ import annotations
@@ -24,18 +24,20 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(master: str = "local[*]", app_name: str = "feedkeeper",
-                  shuffle_partitions: int | None = None, **extra: str) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  settings: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs rely on.
 
     Times in ledgers and stamps are UTC, so the session clock is pinned to UTC.
+    ``settings`` adds or overrides any other Spark setting.
     """
     builder = SparkSession.builder.master(master).appName(app_name)
     for key, value in DEFAULT_SETTINGS.items():
         builder = builder.config(key, value)
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    for key, value in extra.items():
-        builder = builder.config(key.replace("_", "."), value)
+    for key, value in (settings or {}).items():
+        builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
