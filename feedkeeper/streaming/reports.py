@@ -133,7 +133,11 @@ def stream_customer_report(curated_lines: DataFrame, report_dir: str, checkpoint
                 (merged.repartition("load_day").write.mode("overwrite")
                        .option("partitionOverwriteMode", "dynamic")
                        .partitionBy("load_day").parquet(state_path))
-            current = _read_state(spark, state_path, schema, touched).drop("_upto")
+                current = merged
+            if done:
+                # A replayed batch: some days were merged before; read them back.
+                current = _read_state(spark, state_path, schema, touched)
+            current = current.drop("_upto")
             for name, frame in (("customer_report", finish_customer_report(current)),
                                 ("country_histogram", histogram_from_partials(current))):
                 # One row per day and country at most: one small file per day.
