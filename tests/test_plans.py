@@ -43,3 +43,11 @@ def test_ledger_counts_read_only_needed_columns(spark, sf0001):
 
     plan = _plan(delivery.published_count(spark, sf0001))
     assert "ReadSchema: struct<ledger_file:string,line:string>" in plan
+
+
+def test_command_line_runs_a_job(spark, sf0001, workdir):
+    from feedkeeper.__main__ import find_job, main
+
+    assert find_job("customer_report") is not None and find_job("no_such_job") is None
+    assert main(["transfer_report", sf0001, "--out", f"{workdir}/out"]) == 0
+    assert spark.read.parquet(f"{workdir}/out").count() > 0
