@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.streaming import StreamingQuery
 
@@ -72,15 +73,43 @@ def _tracker(idle_after: int):
     return track
 
 
-def stream_feed_liveness(ledger_lines: DataFrame, events_dir: str, checkpoint: str,
+def latest_per_host(records: DataFrame) -> DataFrame:
+    """Each host's latest timed record (by time, then ledger file, then line)."""
+    order = F.struct("epoch", "ledger_file", "line_no")
+    last = F.max_by(F.struct("epoch", "id", "ledger_file", "line_no"), order)
+    return records.groupBy("host").agg(last.alias("_l")).select(
+        "host", F.col("_l.ledger_file").alias("ledger_file"), F.col("_l.line_no").alias("line_no"),
+        F.col("_l.id").alias("id"), F.col("_l.epoch").alias("epoch"))
+
+
+def stream_host_latest(ledger_lines: DataFrame, latest_dir: str, checkpoint: str,
+                       trigger: str | None = REPORT_INTERVAL) -> StreamingQuery:
+    """First stage: reduce every micro-batch to one row per host, its latest record.
+
+    The reduction is pre-aggregated in every task, so a host holding most of
+    a batch costs one row per task; rows go to ``<latest_dir>/batch=<id>/``,
+    which a replayed batch overwrites.
+    """
+
+    def reduce(batch: DataFrame, batch_id: int) -> None:
+        latest_per_host(timed_records(batch)).write.mode("overwrite").parquet(
+            f"{latest_dir.rstrip('/')}/batch={batch_id:012d}")
+
+    writer = ledger_lines.writeStream.foreachBatch(reduce).option("checkpointLocation", checkpoint)
+    return with_trigger(writer, trigger).start()
+
+
+def stream_feed_liveness(records: DataFrame, events_dir: str, checkpoint: str,
                          trigger: str | None = REPORT_INTERVAL, idle_after: int = IDLE_AFTER) -> StreamingQuery:
     """Append a status event per host whenever its latest record or its status changes.
 
-    ``ledger_lines`` is a stream of publish-ledger lines (host, ledger_file,
-    line_no, line). Per-host state survives restarts through the checkpoint.
-    Read the current view with :func:`current_liveness`.
+    ``records`` is a stream of timed records (``host, ledger_file, line_no,
+    id, epoch``): the rows written by :func:`stream_host_latest`, or
+    :func:`timed_records` of a ledger-line stream for a small feed. Per-host
+    state survives restarts through the checkpoint. Read the current view with
+    :func:`current_liveness`.
     """
-    events = (timed_records(ledger_lines).groupBy("host")
+    events = (records.groupBy("host")
               .applyInPandasWithState(_tracker(idle_after), LIVENESS_EVENT, LIVENESS_STATE,
                                       "append", "ProcessingTimeTimeout"))
     writer = (events.writeStream.format("parquet").option("path", events_dir)
@@ -88,6 +117,13 @@ def stream_feed_liveness(ledger_lines: DataFrame, events_dir: str, checkpoint: s
     return with_trigger(writer, trigger).start()
 
 
+HOST_LATEST = T.StructType([
+    T.StructField("host", T.StringType()), T.StructField("ledger_file", T.StringType()),
+    T.StructField("line_no", T.LongType()), T.StructField("id", T.StringType()),
+    T.StructField("epoch", T.LongType()),
+])
+
+
 def current_liveness(events: DataFrame, idle_after: int = IDLE_AFTER) -> DataFrame:
     """Per host: latest record, its id, and the status by the clock now."""
     last = F.max_by(F.struct("latest_epoch", "latest_id"),
