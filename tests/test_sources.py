@@ -142,3 +142,30 @@ def test_ledger_files_from_disk(spark, workdir):
     r = delivery.transfer_report(parsed, processed).first()
     assert (r.load_day, r.published, r.succeeded, r.failed, r.latest_stamp, r.processed) == \
         ("20191111", 2, 2, 1, "20191111212650", 1)
+
+
+def test_publish_then_read_topic_round_trip(spark, workdir):
+    from feedkeeper.sources.messages import (
+        decode_messages,
+        encode_messages,
+        land_values,
+        publish_messages,
+        read_topic,
+    )
+    from feedkeeper.streaming.common import drain
+
+    records = spark.createDataFrame(
+        [("s.json", 0, 7, "Ada", None, None, "Female", None, "23/03/2018", "peru"),
+         ("s.json", 1, None, "B", None, None, None, None, None, None)], SOURCE_RECORD)
+    publish_messages(encode_messages(records), f"{workdir}/topic")
+    publish_messages(encode_messages(records.limit(1)), f"{workdir}/topic", topic="other")
+    batch = decode_messages(read_topic(spark, f"{workdir}/topic")).collect()
+    assert sorted(json.loads(r.value)["first_name"] for r in batch) == ["Ada", "B"]
+    assert {r.key for r in batch} == {None} and {r.topic for r in batch} == {"customer-records"}
+    assert len({(r.partition, r.offset) for r in batch}) == 2
+    assert len(decode_messages(read_topic(spark, f"{workdir}/topic", topic=None)).collect()) == 3
+    stream = read_topic(spark, f"{workdir}/topic", stream=True)
+    drain(land_values(stream).writeStream.format("parquet").option("path", f"{workdir}/landed")
+          .option("checkpointLocation", f"{workdir}/ck").trigger(availableNow=True).start())
+    assert sorted(r.value for r in spark.read.parquet(f"{workdir}/landed").collect()) == \
+        sorted(r.value for r in batch)
