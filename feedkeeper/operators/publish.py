@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedkeeper.functions.text import encode_json
 from feedkeeper.schemas import FAILURE, RAW_FIELDS, SUCCESS
-from feedkeeper.sources.ledger import ledger_order, ledger_outcome_lines, read_ledger_store, write_ledger
+from feedkeeper.sources.ledger import ledger_outcome_lines, read_ledger_store, write_ledger
 from feedkeeper.sources.messages import DEFAULT_TOPIC, publish_messages
 
 log = logging.getLogger(__name__)
@@ -52,7 +52,10 @@ def publish_records(spark: SparkSession, records: DataFrame, topic_target: str,
         F.timestamp_seconds(F.lit(int(returned.timestamp()))).alias("published_at"),
         F.lit(day).alias("load_day"))
     outcomes = ledger_outcome_lines(outcomes)
-    write_ledger(ledger_order(outcomes.withColumn("host", F.lit(host)), order_cols), ledger_root)
+    # The records are already range-partitioned in send order; a local sort on
+    # the (constant) host and day keeps that order through the partitioned write.
+    in_order = outcomes.withColumn("host", F.lit(host)).sortWithinPartitions("host", "load_day", *order_cols)
+    write_ledger(in_order, ledger_root)
     return outcomes
 
 

@@ -144,9 +144,13 @@ def read_ledger_store(spark: SparkSession, path: str, host: str | None = None) -
     lines = lines.select(F.regexp_extract("file_path", r"host=([^/]+)/", 1).alias("host"),
                          F.regexp_extract("file_path", r"load_day=([^/]+)/", 1).alias("load_day"),
                          "file_name", "line_no", "line")
+    # Part files are numbered in write order; the number is zero-padded to five
+    # digits only, so order by its value (then name), not by the name alone.
+    part = F.regexp_extract("file_name", r"^part-([0-9]+)", 1)
+    lines = lines.withColumn("_file_order", F.concat(F.lpad(part, 20, "0"), F.col("file_name")))
     # A file's line count is its greatest line number; days are numbered across
-    # their files in name order without moving any line.
-    numbered = number_in_order(lines, ["host", "load_day"], "file_name", "line_no", "seq")
+    # their files in that order without moving any line.
+    numbered = number_in_order(lines, ["host", "load_day"], "_file_order", "line_no", "seq")
     text = strip_one_cr(F.col("line"))
     parsed = parse_ledger_line(text)
     return (numbered.where(text != "")
