@@ -169,3 +169,18 @@ def test_publish_then_read_topic_round_trip(spark, workdir):
           .option("checkpointLocation", f"{workdir}/ck").trigger(availableNow=True).start())
     assert sorted(r.value for r in spark.read.parquet(f"{workdir}/landed").collect()) == \
         sorted(r.value for r in batch)
+
+
+def test_curated_one_file_per_day_and_day_listing(spark, workdir):
+    rows = spark.createDataFrame(
+        [(str(i), "A", None, None, "Male", "Peru", None, "1.1.1.1", "2024030" + str(1 + i % 2))
+         for i in range(40)],
+        "id string, first_name string, last_name string, email string, gender string, "
+        "Country string, Date string, ip_address string, load_day string").repartition(8)
+    write_curated(rows, f"{workdir}/curated", files_per_day=1)
+    for day in ("20240301", "20240302"):
+        files = [f for f in os.listdir(f"{workdir}/curated/load_day={day}") if f.endswith(".json")]
+        assert len(files) == 1
+    one = curated_lines_from_files(spark, f"{workdir}/curated", day="20240302").collect()
+    assert len(one) == 20 and {r.day_dir for r in one} == {"load_day=20240302"}
+    assert sorted(r.line_no for r in one) == list(range(1, 21))
