@@ -184,3 +184,32 @@ def test_curated_one_file_per_day_and_day_listing(spark, workdir):
     one = curated_lines_from_files(spark, f"{workdir}/curated", day="20240302").collect()
     assert len(one) == 20 and {r.day_dir for r in one} == {"load_day=20240302"}
     assert sorted(r.line_no for r in one) == list(range(1, 21))
+
+
+def test_read_lines_property(spark, workdir):
+    import random
+
+    rnd = random.Random(11)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for trial in range(4):
+            folder = f"{workdir}/p{trial}"
+            expected = {}
+            for k in range(rnd.randint(1, 4)):
+                # Made-up lines: varied lengths, blanks, carriage returns, non-ASCII text.
+                lines = [rnd.choice(["", "x" * rnd.randint(1, 300), "é€" * rnd.randint(1, 50), "a\r", "  "])
+                         for _ in range(rnd.randint(1, 400))]
+                _write(f"{folder}/f{k}.txt", "\n".join(lines) + ("\n" if rnd.random() < 0.5 else ""))
+                expected[f"f{k}.txt"] = lines
+            spark.conf.set("spark.sql.files.maxPartitionBytes", str(rnd.choice([512, 2048, 65536])))
+            got = {}
+            for r in read_lines(spark, folder).collect():
+                got.setdefault(r.file_name, {})[r.line_no] = r.line
+            for name, lines in expected.items():
+                text = "\n".join(lines)
+                want = text.split("\n")
+                # A final empty line without a newline after it is not a line.
+                assert got.get(name, {}) == {i + 1: v for i, v in enumerate(want)} or \
+                    got.get(name, {}) == {i + 1: v for i, v in enumerate(want[:-1])}, name
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
