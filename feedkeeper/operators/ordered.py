@@ -18,23 +18,27 @@ from pyspark.sql import functions as F
 KEYS_PER_SLICE = 20
 # Fewer rows than this per slice are not worth cutting further.
 MIN_ROWS_PER_SLICE = 200_000
+# Upper bound on the keys sampled to place slice bounds.
+MAX_SAMPLE = 1_000_000
 
 
 def _slice_bounds(df: DataFrame, keys, n: int, min_rows: int = MIN_ROWS_PER_SLICE,
                   seed: int = 17) -> list:
     """Up to ``n - 1`` sorted key values that cut ``df`` into ``n`` similar slices.
 
-    Taken from a seeded sample of about ``KEYS_PER_SLICE`` keys per slice, so
-    Spark's driver receives a bounded number of rows whatever the data size.
+    Taken from a seeded sample of about ``KEYS_PER_SLICE`` keys per slice (at
+    most ``MAX_SAMPLE``), so Spark's driver receives a bounded number of rows
+    whatever the data size.
     """
     total = df.count()
     n = min(n, -(-total // max(1, min_rows)))
     if n <= 1:
         return []
-    wanted = KEYS_PER_SLICE * n
-    fraction = min(1.0, 2.0 * wanted / total)
-    sample = (df.select(*keys).sample(False, fraction, seed).limit(2 * wanted)
-                .orderBy(*keys).collect())
+    # About KEYS_PER_SLICE keys per slice, a million at most, drawn evenly from
+    # every partition (a limit would favour the first partitions).
+    wanted = min(KEYS_PER_SLICE * n, MAX_SAMPLE)
+    fraction = min(1.0, wanted / total)
+    sample = df.select(*keys).sample(False, fraction, seed).orderBy(*keys).collect()
     if not sample:
         return []
     picks = [sample[(len(sample) * i) // n] for i in range(1, n)]
