@@ -14,10 +14,9 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.adaptive.enabled", "true")
+               .config("spark.checkpoint.dir", checkpoints)
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", checkpoints)
     yield session
     shutil.rmtree(checkpoints, ignore_errors=True)
 
