@@ -72,10 +72,12 @@ def class_prior(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
     """The share of good texts among the unlabelled, from scores that rank good texts higher.
 
     Above any threshold the unlabelled have at least the good texts' part, so the
-    smallest ratio of the two shares over all thresholds is the best estimate.
+    smallest ratio of the two shares over all thresholds is the best estimate. A
+    standard error is added to each, since few texts give a small ratio by chance.
     """
     cuts = np.quantile(trusted, np.linspace(0, 0.8, 41))
-    ratios = [(unlabelled >= c).mean() / (trusted >= c).mean() for c in cuts]
+    tails = [((unlabelled >= c).mean(), (trusted >= c).mean()) for c in cuts]
+    ratios = [u / t * (1 + np.sqrt(1 / (t * len(trusted)))) for u, t in tails]
     return float(np.clip(min(ratios), 0.05, 0.99))
 
 

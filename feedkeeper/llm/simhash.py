@@ -1,11 +1,14 @@
 """Near-duplicate documents by SimHash, searched through a Gray-ordered hierarchical index.
 
-Different fingerprints are sorted by their rank in the Gray code and dealt out
-in ranges, so neighbours share long bit patterns. Each range is summed up by
-the bits that all its fingerprints share. A fingerprint travels only to the
-ranges whose shared bits it can match, and is searched there in a tree whose
-nodes hold the shared bits of everything below them: a node that differs in too
-many bits rules out its whole group.
+Two fingerprints that differ in at most n bits are equal in one of n + 1
+segments. Different fingerprints are therefore listed once for each segment,
+turned so that it comes first, sorted by their rank in the Gray code and dealt
+out in ranges. Neighbours then share long bit patterns, and each range is summed
+up by the bits that all its fingerprints share. A fingerprint is searched in its
+own range, and in others only if it can match their shared bits, which happens
+where many fingerprints have the same segment. The search tree's nodes hold the
+shared bits of everything below them: a node that differs in too many bits rules
+out its whole group.
 """
 
 from __future__ import annotations
@@ -82,15 +85,19 @@ class GrayIndex:
             patterns = ones & masks
             self.levels.append((patterns, masks))
 
-    def search(self, queries: np.ndarray, most: int):
-        """Yield (query positions, entry positions) of all pairs that differ in at most ``most`` known bits."""
+    def search(self, queries: np.ndarray, most: int, equal: int = 0):
+        """Yield (query positions, entry positions) of all pairs that differ in at most ``most`` known bits.
+
+        None of the bits in ``equal`` may differ.
+        """
         for start in range(0, len(queries), 4096):
             some = queries[start:start + 4096]
             top = len(self.levels[-1][0])
             who, node = np.repeat(np.arange(len(some)), top), np.tile(np.arange(top), len(some))
             for depth in range(len(self.levels) - 1, -1, -1):
                 patterns, masks = self.levels[depth]
-                near = np.bitwise_count((some[who] ^ patterns[node]) & masks[node]) <= most
+                apart = (some[who] ^ patterns[node]) & masks[node]
+                near = (np.bitwise_count(apart) <= most) & (apart & np.uint64(equal) == 0)
                 who, node = who[near], node[near]
                 if depth:
                     who = np.repeat(who, self.FAN)
@@ -119,6 +126,11 @@ def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return values[moved], values[roots[moved]]
 
 
+def turned(code: Column, bits: int) -> Column:
+    """``code`` rotated left."""
+    return F.shiftleft(code, bits).bitwiseOR(F.shiftrightunsigned(code, 64 - bits)) if bits else code
+
+
 def fingerprint_links(prints: DataFrame, most: int = MAX_DIFFERENCES) -> DataFrame:
     """Links (a, b) that connect all different fingerprints within ``most`` bits of each other.
 
@@ -126,45 +138,50 @@ def fingerprint_links(prints: DataFrame, most: int = MAX_DIFFERENCES) -> DataFra
     fingerprints that others already connect may be left out.
     """
     parts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranked = prints.select("fingerprint", gray_rank(F.col("fingerprint")).alias("rank"))
-    placed = stored(ranked.repartitionByRange(parts, "rank").withColumn("range", F.spark_partition_id()))
-    # One row per range: as many as there are shuffle partitions, whatever the input.
-    tops = placed.groupBy("range").agg(F.bit_and("fingerprint"), F.bit_or("fingerprint"), F.min("rank")).collect()
-    tops = np.array([tuple(row) for row in sorted(tops, key=lambda row: row[3])], np.int64).reshape(-1, 4)
-    ranges, ones, any_one = tops[:, 0], tops[:, 1].view(np.uint64), tops[:, 2].view(np.uint64)
-    shared = (np.ascontiguousarray(ones), np.ascontiguousarray(~(ones ^ any_one)))
+    turns, segment = most + 1, 64 // (most + 1)
+    equal = 2**64 - 2 ** (64 - segment)
+    code = F.col("fingerprint")
+    listed = prints.select(F.explode(F.array(*[
+        F.struct(F.lit(t).alias("turn"), turned(code, t * segment).alias("code")) for t in range(turns)])).alias("one"))
+    ranked = listed.select("one.*", gray_rank(F.col("one.code")).alias("rank"))
+    place = F.spark_partition_id() * turns + F.col("turn")
+    placed = stored(ranked.repartitionByRange(parts, "turn", "rank").select(place.alias("range"), "rank", "code"))
+    # One row per range: about as many as there are shuffle partitions, whatever the input.
+    tops = placed.groupBy("range").agg(F.bit_and("code"), F.bit_or("code")).orderBy("range").collect()
+    ranges, ones, any_one = np.array([tuple(row) for row in tops], np.int64).reshape(-1, 3).T.copy()
+    shared = (ones.view(np.uint64), ~(ones ^ any_one).view(np.uint64))
 
     def route(frames):
         index = GrayIndex(*shared)
         for frame in frames:
-            codes, own = frame["fingerprint"].to_numpy(np.int64), frame["range"].to_numpy(np.int64)
-            yield pd.DataFrame({"range": own, "asks": 0, "rank": frame["rank"], "fingerprint": codes})
-            for who, top in index.search(codes.view(np.uint64), most):
+            codes, own = frame["code"].to_numpy(np.int64), frame["range"].to_numpy(np.int64)
+            yield pd.DataFrame({"range": own, "asks": 0, "rank": frame["rank"], "code": codes})
+            for who, top in index.search(codes.view(np.uint64), most, equal):
                 home, other = own[who], ranges[top]
                 # Of two ranges one hosts the search; which one alternates, to share the load.
-                goes = (home != other) & ((other < home) == ((home + other) % 2 == 0))
-                yield pd.DataFrame({"range": other[goes], "asks": 1, "rank": 0, "fingerprint": codes[who[goes]]})
+                hosts = (other < home) == ((home // turns + other // turns) % 2 == 0)
+                goes = (home != other) & (home % turns == other % turns) & hosts
+                yield pd.DataFrame({"range": other[goes], "asks": 1, "rank": 0, "code": codes[who[goes]]})
 
     def search(frames):
-        members: dict[int, list] = {}
-        index = codes = None
+        place, members, index = None, [], None
         for frame in frames:
-            for (place, asks), rows in frame.groupby(["range", "asks"]):
-                asked = rows["fingerprint"].to_numpy(np.int64)
+            for (here, asks), rows in frame.groupby(["range", "asks"]):
+                asked = np.ascontiguousarray(rows["code"].to_numpy(np.int64)).view(np.uint64)
+                if here != place:
+                    place, members = here, []
                 if not asks:
-                    if place not in members:
-                        members, index = {place: []}, None
-                    members[place].append(asked)
-                    codes = np.concatenate(members[place])
-                    index = GrayIndex(codes.view(np.uint64))
-                if index is None or place not in members:
-                    continue
-                for who, entry in index.search(np.ascontiguousarray(asked).view(np.uint64), most):
-                    a, b = asked[who], codes[entry]
-                    a, b = spanning_links(a[a != b], b[a != b])
+                    members.append(asked)
+                    known = np.concatenate(members)
+                    index = GrayIndex(known)
+                back = np.uint64(here % turns * segment)
+                for who, entry in index.search(asked, most, equal):
+                    a, b = asked[who], known[entry]
+                    ends = spanning_links(a[a != b], b[a != b])
+                    a, b = ((x >> back | x << (np.uint64(64) - back) if back else x).view(np.int64) for x in ends)
                     yield pd.DataFrame({"a": a, "b": b})
 
-    routed = placed.mapInPandas(route, "range long, asks int, rank long, fingerprint long")
+    routed = placed.mapInPandas(route, "range long, asks int, rank long, code long")
     return (routed.repartition(parts, "range").sortWithinPartitions("range", "asks", "rank")
             .mapInPandas(search, "a long, b long"))
 
