@@ -72,36 +72,43 @@ def class_prior(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
     """The share of good texts among the unlabelled, from scores that rank good texts higher.
 
     Above any threshold the unlabelled have at least the good texts' part, so the
-    smallest ratio of the two shares over all thresholds is the best estimate. A
-    standard error is added to each, since few texts give a small ratio by chance.
+    smallest ratio of the two shares over all thresholds bounds it. A standard
+    error is taken off: a prior that is too high hides whole kinds of bad texts,
+    one that is a little too low does no harm.
     """
-    cuts = np.quantile(trusted, np.linspace(0, 0.8, 41))
-    tails = [((unlabelled >= c).mean(), (trusted >= c).mean()) for c in cuts]
-    ratios = [u / t * (1 + np.sqrt(1 / (t * len(trusted)))) for u, t in tails]
-    return float(np.clip(min(ratios), 0.05, 0.99))
-
-
-def fit(trusted: np.ndarray, unlabelled: np.ndarray, steps: int = 1500, rate: float = 0.02) -> QualityModel:
-    """Estimate the prior with a first model that tells trusted from unlabelled, then minimise the PU risk."""
+    cuts = np.quantile(trusted, np.linspace(0, 0.5, 21))
+    least = min((unlabelled >= c).mean() / (trusted >= c).mean() for c in cuts)
+    return float(np.clip(least - np.sqrt(0.25 / len(unlabelled)), 0.05, 0.95))
+
+
+def descend(good: np.ndarray, mixed: np.ndarray, prior: float | None, steps: int = 1500, rate: float = 0.02) -> np.ndarray:
+    """Weights that minimise the non-negative risk for ``prior``; without one, that tell trusted from unlabelled."""
+    weights = np.zeros(good.shape[1])
+    mean, square = np.zeros_like(weights), np.zeros_like(weights)
+    for step in range(1, steps + 1):
+        p, u = sigmoid(good @ weights), sigmoid(mixed @ weights)
+        up, down = -good.T @ (1 - p) / len(good), mixed.T @ u / len(mixed)  # slopes: good called bad, unlabelled called good
+        if prior is None:
+            slope = up + down
+        else:
+            out = prior * (good.T @ p) / len(good)
+            left = prior * np.log1p(-np.minimum(p, 1 - 1e-9)).mean() - np.log1p(-np.minimum(u, 1 - 1e-9)).mean()
+            # A negative remainder means that it was fitted too far: step back.
+            slope = prior * up + down - out if left >= 0 else out - down
+        slope = slope + 1e-4 * weights
+        mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
+        weights = weights - rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
+    return weights
+
+
+def fit(trusted: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
+    """Estimate the class prior, with a first model tried on the half of the texts it has not seen; then fit the risk."""
     model = QualityModel(trusted.mean(0), trusted.std(0) + 0.02, np.zeros(2 * FEATURES + 1), 0.5)
     good, mixed = model.inputs(trusted), model.inputs(unlabelled)
-    for prior in (None, "estimated"):
-        if prior:
-            model.prior = class_prior(good @ model.weights, mixed @ model.weights)
-        mean, square = np.zeros_like(model.weights), np.zeros_like(model.weights)
-        for step in range(1, steps + 1):
-            p, u = sigmoid(good @ model.weights), sigmoid(mixed @ model.weights)
-            up = -good.T @ (1 - p) / len(good)  # slope of the risk of calling good texts bad
-            if prior:
-                down, out = mixed.T @ u / len(mixed), good.T @ p / len(good)
-                left = -np.log1p(-np.minimum(u, 1 - 1e-9)).mean() + model.prior * np.log1p(-np.minimum(p, 1 - 1e-9)).mean()
-                # A negative remainder means that it was fitted too far: step back.
-                slope = model.prior * up + down - model.prior * out if left >= 0 else model.prior * out - down
-            else:
-                slope = up + mixed.T @ u / len(mixed)
-            slope = slope + 1e-4 * model.weights
-            mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
-            model.weights = model.weights - rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
+    if len(good) > 1 and len(mixed) > 1:
+        first = descend(good[::2], mixed[::2], None)
+        model.prior = class_prior(good[1::2] @ first, mixed[1::2] @ first)
+    model.weights = descend(good, mixed, model.prior)
     return model
 
 

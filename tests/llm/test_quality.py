@@ -15,10 +15,10 @@ def corpus(documents, prose, count=600):
 
 def test_separates_good_from_junk_on_held_out_texts(spark, documents, prose):
     docs = corpus(documents, prose)
-    labels = docs.where("doc_id % 6 <> 0 and doc_id % 4 = 1").selectExpr("doc_id", "1 as quality")
+    labels = docs.where("doc_id % 6 <> 0 and doc_id % 2 = 1").selectExpr("doc_id", "1 as quality")
     held_out = F.col("doc_id") % 5 == 0
     model = quality.train(docs, labels, held_out)
-    assert 0.7 < model.prior < 0.95
+    assert 0.6 < model.prior < 0.9
     rows = [r for r in quality.score(docs, model, held_out).collect() if r.held_out]
     right = np.mean([(r.score >= 0.3) == (r.doc_id % 6 != 0) for r in rows])
     assert len(rows) == 120 and right > 0.95
