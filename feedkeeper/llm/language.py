@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedkeeper.llm.shared import rows_where, text_key
+from feedkeeper.llm.shared import about, rows_where, text_key
 
 UNKNOWN = "und"
 WINDOW = 256
@@ -107,14 +107,10 @@ def windows_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def train(labelled: DataFrame, most: int = TRAINING_TEXTS) -> ByteNetwork | None:
-    """Train on ``text`` and ``lang`` of at most ``most`` rows; None without a labelled text.
-
-    Rows are taken in the order of a hash of their text, so reruns agree.
-    """
+    """Train on ``text`` and ``lang`` of about ``most`` rows at most; None without a labelled text."""
     body = F.encode(F.substring(F.lower("text"), 1, TRAINING_BYTES), "UTF-8")
-    rows = (labelled.where("lang is not null and text rlike '\\\\p{L}'")
-            .select("lang", F.xxhash64("text").alias("order"), body.alias("body"))
-            .orderBy("order", "lang").limit(most).collect())
+    chosen = about(labelled.where("lang is not null"), most, "doc_id", "lang")
+    rows = chosen.where(F.col("text").rlike("\\p{L}")).select("lang", body.alias("body")).orderBy("lang", "body").collect()
     if not rows:
         return None
     languages = sorted({row.lang for row in rows})

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedkeeper.llm.shared import SPACES, WordHasher
+from feedkeeper.llm.shared import SPACES, WordHasher, about
 
 # At most about this many trusted and as many unlabelled texts are used to train on.
 TRAINING_TEXTS = 20000
@@ -114,9 +114,7 @@ def fit(trusted: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
 
 def sampled(rows: DataFrame, most: int) -> np.ndarray:
     """Features of about ``most`` texts at most, chosen by a hash of the id."""
-    keep = min(1.0, most / max(1, rows.count()))
-    chosen = rows.where(F.pmod(F.xxhash64("doc_id", F.lit("quality")), F.lit(1_000_000)) < int(keep * 1_000_000))
-    found = measured(chosen).select("features").toArrow().column("features").combine_chunks()
+    found = measured(about(rows, most, "doc_id")).select("features").toArrow().column("features").combine_chunks()
     return np.asarray(found.flatten()).reshape(-1, FEATURES)
 
 

@@ -53,6 +53,12 @@ def rows_where(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
     return rows.join(keys, same, how).select("row.*")
 
 
+def about(frame: DataFrame, most: int, *key: str) -> DataFrame:
+    """About ``most`` rows of ``frame`` at most, chosen by a hash of ``key`` so that reruns agree."""
+    share = min(1.0, most / max(1, frame.count()))
+    return frame if share == 1 else frame.where(F.pmod(F.xxhash64(*key, F.lit("sample")), F.lit(10**9)) < int(share * 10**9))
+
+
 def running_total(frame: DataFrame, group: str, order: list[str], value: str, name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the earlier rows of the row's group.
 

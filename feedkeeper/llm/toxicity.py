@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedkeeper.llm.licenses import words_of
+from feedkeeper.llm.shared import about
 
 # At most about this many labelled documents are used to train on, and this many marks as features.
 TRAINING_TEXTS = 20000
@@ -91,8 +92,7 @@ def fit(values: np.ndarray, grades: np.ndarray, steps: int = 800, rate: float =
 def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS) -> SeverityModel | None:
     """Learn from documents whose ``toxic`` label is 0 or 1; None if nothing marks toxic ones."""
     known = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("long").alias("toxic"))
-    keep = min(1.0, most / max(1, known.count()))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id", F.lit("toxicity")), F.lit(1_000_000)) < int(keep * 1_000_000))
+    chosen = about(known, most, "doc_id")
     rows = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(chosen, "doc_id").select("toxic", "text")
 
     def counted(batches):
