@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def consolidate(spark: SparkSession, lines: DataFrame, out_dir: str, day_col: str = "load_day",
@@ -24,6 +25,16 @@ def consolidate(spark: SparkSession, lines: DataFrame, out_dir: str, day_col: st
     return rows
 
 
+def extract_checksums(lines: DataFrame, day_col: str = "load_day") -> DataFrame:
+    """(day, lines, content_hash). Equal lines count each time; their order doesn't matter.
+
+    The hash adds up two independent hashes of every line, so it can be merged
+    from partial sums, and another copy of a line changes it.
+    """
+    sums = [F.sum(F.xxhash64(F.lit(seed), "line").cast("decimal(38,0)")).cast("string") for seed in (1, 2)]
+    return lines.groupBy(day_col).agg(F.count("*").alias("lines"), F.md5(F.concat_ws(":", *sums)).alias("content_hash"))
+
+
 def preview(df: DataFrame, n: int = 20, order=("spool_file", "line_no")) -> DataFrame:
     """The first ``n`` rows in a fixed order: a top-n, planned as one sorted limit."""
     return df.orderBy(*order).limit(n)

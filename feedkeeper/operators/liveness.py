@@ -8,7 +8,7 @@ published (age under ``fresh_below``) or has gone quiet (age over
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedkeeper.functions.ledger import age_seconds
@@ -42,11 +42,11 @@ def latest_by_host(ledger: DataFrame, as_of, by=("host",)) -> DataFrame:
     ``as_of``. A partial aggregate per task keeps a busy host cheap. With
     ``as_of=None`` the time is the newest publish time of the whole ledger:
     every record is then at or before it, so it is the greatest of the
-    per-group latest times, taken over those few rows without a second pass.
+    per-group latest times.
     """
     if as_of is None:
         latest = ledger.groupBy(*by).agg(F.max("published_at").alias("latest_at"))
-        newest = F.max("latest_at").over(Window.partitionBy())
+        newest = latest.agg(F.max("latest_at")).scalar()
         return latest.withColumn("age_seconds", age_seconds("latest_at", newest))
     at = _as_of_col(as_of)
     latest = F.max(F.when(F.col("published_at") <= at, F.col("published_at")))
@@ -75,10 +75,9 @@ def status_at_ticks(ticks: DataFrame, ledger: DataFrame, idle_after: int = IDLE_
     stays balanced when one host dominates (see
     :func:`feedkeeper.operators.ordered.latest_at_or_before`).
     """
-    events = ledger.where(F.col("published_at").isNotNull()).select("host", "published_at", "load_day", "seq")
+    events = ledger.where(F.col("published_at").isNotNull()).select("host", "published_at")
     found = latest_at_or_before(ticks.select("tick_id", "host", "as_of"), events, by="host",
-                                probe_time="as_of", event_time="published_at", probe_key="tick_id",
-                                event_keys=["load_day", "seq"])
+                                probe_time="as_of", event_time="published_at")
     age = age_seconds("latest_at", "as_of")
     return found.select("tick_id", "host", "as_of", "latest_at", age.alias("age_seconds"),
                         liveness_status(age, idle_after).alias("status"),

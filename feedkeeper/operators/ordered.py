@@ -2,11 +2,9 @@
 
 A window partitioned by producer host and day puts every record of that day in
 one task. When one host-day holds a large share of all records, that task is
-the whole job. These operators cut the data into contiguous slices of the
-full, unique sort key instead (slice bounds come from a small seeded sample),
-so a hot group is split across many tasks; each task works on its own slice
-and a small table with one row per group and slice stitches the slices back
-together.
+the whole job. These operators cut time into spans of fixed length instead, so
+a hot group is split across many tasks; each task works on its own span, and a
+small table with one row per group and span stitches the spans back together.
 """
 
 from __future__ import annotations
@@ -14,146 +12,61 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+SPAN_SECONDS = 900
 
-KEYS_PER_SLICE = 20
-# Fewer rows than this per slice are not worth cutting further.
-MIN_ROWS_PER_SLICE = 200_000
-# Upper bound on the keys sampled to place slice bounds.
-MAX_SAMPLE = 1_000_000
 
-
-def _slice_bounds(df: DataFrame, keys, n: int, min_rows: int = MIN_ROWS_PER_SLICE,
-                  seed: int = 17) -> list:
-    """Up to ``n - 1`` sorted key values that cut ``df`` into ``n`` similar slices.
-
-    Taken from a seeded sample of about ``KEYS_PER_SLICE`` keys per slice (at
-    most ``MAX_SAMPLE``), so Spark's driver receives a bounded number of rows
-    whatever the data size.
-    """
-    total = df.count()
-    n = min(n, -(-total // max(1, min_rows)))
-    if n <= 1:
-        return []
-    # About KEYS_PER_SLICE keys per slice, a million at most, drawn evenly from
-    # every partition (a limit would favour the first partitions).
-    wanted = min(KEYS_PER_SLICE * n, MAX_SAMPLE)
-    fraction = min(1.0, wanted / total)
-    sample = df.select(*keys).sample(False, fraction, seed).orderBy(*keys).collect()
-    if not sample:
-        return []
-    picks = [sample[(len(sample) * i) // n] for i in range(1, n)]
-    bounds = []
-    for row in picks:
-        if not bounds or tuple(row) != tuple(bounds[-1]):
-            bounds.append(row)
-    return bounds
-
-
-def _slice_of(df: DataFrame, keys, bounds) -> Column:
-    """The slice number of each row: how many bounds sort before its key.
-
-    A balanced tree of comparisons, so a row costs log2(slices) comparisons.
-    The expression depends only on the row, so every branch of a plan that
-    uses it agrees on the slices.
-    """
-    types = {f.name: f.dataType for f in df.schema.fields}
-    key = F.struct(*[F.col(k).alias(k) for k in keys])
-    lits = [F.struct(*[F.lit(row[i]).cast(types[k]).alias(k) for i, k in enumerate(keys)])
-            for row in bounds]
-
-    def pick(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key <= lits[mid], pick(lo, mid)).otherwise(pick(mid + 1, hi))
-
-    return pick(0, len(lits))
-
-
-def _slices(df: DataFrame, keys, num_slices: int | None,
-            min_rows: int = MIN_ROWS_PER_SLICE) -> DataFrame:
-    """Tag each row with its slice: contiguous, similar-sized ranges of ``keys``."""
-    n = num_slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.withColumn("_slice", _slice_of(df, keys, _slice_bounds(df, keys, n, min_rows)))
+def span_of(time: Column, seconds: int = SPAN_SECONDS) -> Column:
+    """The number of the time span that ``time`` falls into."""
+    return F.floor(F.unix_seconds(time) / seconds)
 
 
 def with_next(df: DataFrame, group_cols, order_cols, carry_cols, prefix: str = "next_",
-              num_slices: int | None = None, min_rows_per_slice: int = MIN_ROWS_PER_SLICE) -> DataFrame:
+              span_seconds: int = SPAN_SECONDS) -> DataFrame:
     """Add, for every row, the ``carry_cols`` of the next row of its group.
 
     Equivalent to ``lead(c).over(Window.partitionBy(group).orderBy(order))`` for
-    each carried column; the last row of a group gets nulls. ``group_cols +
-    order_cols`` must identify a row, so that equal keys never pile up in one
-    slice.
+    each carried column; the last row of a group gets nulls. The first of
+    ``order_cols`` is a timestamp without nulls, by which the work is split.
     """
     group_cols, order_cols, carry_cols = list(group_cols), list(order_cols), list(carry_cols)
-    sliced = _slices(df, [*group_cols, *order_cols], num_slices, min_rows_per_slice)
-
-    in_slice = Window.partitionBy(*group_cols, "_slice").orderBy(*order_cols)
-    local = sliced.select(
-        "*",
-        F.lag(F.lit(True)).over(in_slice).isNull().alias("_first_in_slice"),
-        F.lead(F.lit(True)).over(in_slice).isNull().alias("_last_in_slice"),
-        *[F.lead(c).over(in_slice).alias(prefix + c) for c in carry_cols],
-    )
-
-    # The first row of every (group, slice), from the same window pass: one row
-    # per group and slice. For each slice, the first row of the group's next slice.
-    heads = local.where("_first_in_slice").select(*group_cols, "_slice",
-                                                  F.struct(*carry_cols).alias("_head"))
-    next_slice = Window.partitionBy(*group_cols).orderBy("_slice")
-    following = heads.select(*group_cols, "_slice",
-                             F.lead("_head").over(next_slice).alias("_following"))
-
-    stitched = local.join(following, [*group_cols, "_slice"], "left")
-    out = stitched.select(
-        *[c for c in df.columns],
-        *[F.when(F.col("_last_in_slice"), F.col("_following")[c])
-           .otherwise(F.col(prefix + c)).alias(prefix + c) for c in carry_cols],
-    )
-    return out
+    spans = df.withColumn("_span", span_of(F.col(order_cols[0]), span_seconds))
+    in_span = Window.partitionBy(*group_cols, "_span").orderBy(*order_cols)
+    local = spans.select("*", F.lead(F.lit(True)).over(in_span).isNull().alias("_last"),
+                         *[F.lead(c).over(in_span).alias(prefix + c) for c in carry_cols])
+
+    # The first row of each of the group's next spans, from a grouped aggregate.
+    carried = F.struct(*[F.col(c).alias(f"_{i}") for i, c in enumerate(carry_cols)])
+    heads = spans.groupBy(*group_cols, "_span").agg(F.min_by(carried, F.struct(*order_cols)).alias("_head"))
+    following = heads.select(*group_cols, "_span", F.lead("_head").over(
+        Window.partitionBy(*group_cols).orderBy("_span")).alias("_following"))
+    return local.join(following, [*group_cols, "_span"], "left").select(
+        *df.columns,
+        *[F.when(F.col("_last"), F.col("_following")[f"_{i}"]).otherwise(F.col(prefix + c)).alias(prefix + c)
+          for i, c in enumerate(carry_cols)])
 
 
 def latest_at_or_before(probes: DataFrame, events: DataFrame, by: str, probe_time: str,
-                        event_time: str, probe_key: str, event_keys, out_col: str = "latest_at",
-                        num_slices: int | None = None,
-                        min_rows_per_slice: int = MIN_ROWS_PER_SLICE) -> DataFrame:
+                        event_time: str, out_col: str = "latest_at",
+                        span_seconds: int = SPAN_SECONDS) -> DataFrame:
     """As-of lookup: for every probe, the greatest event time at or before it.
 
     ``probes`` and ``events`` share the key column ``by`` (for example a
-    producer host). ``probe_key`` identifies a probe and ``event_keys``
-    identify an event within ``by``; they only break ties so that equal times
-    spread across slices. Probes with no earlier event get null. Returns the
-    probe rows with ``out_col`` added.
+    producer host). Probes with no earlier event get null. Returns the probe
+    rows with ``out_col`` added.
     """
-    event_keys = list(event_keys)
-    probe_cols = [c for c in probes.columns]
-    tie = F.struct(*[F.col(k).cast("string") for k in event_keys])
-    ev = events.select(
-        F.col(by).alias("_by"), F.col(event_time).alias("_t"), F.lit(0).alias("_kind"),
-        F.to_json(tie).alias("_tie"), F.col(event_time).alias("_ev"),
-        *[F.lit(None).cast(probes.schema[c].dataType).alias(c) for c in probe_cols])
-    pr = probes.select(
-        F.col(by).alias("_by"), F.col(probe_time).alias("_t"), F.lit(1).alias("_kind"),
-        F.col(probe_key).cast("string").alias("_tie"), F.lit(None).cast(ev.schema["_ev"].dataType).alias("_ev"),
-        *probe_cols)
-    # Events sort before probes at the same time: an event at the probe's
-    # instant counts as "at or before".
-    sliced = _slices(ev.unionByName(pr), ["_by", "_t", "_kind", "_tie"], num_slices, min_rows_per_slice)
-
-    upto = (Window.partitionBy("_by", "_slice").orderBy("_t", "_kind", "_tie")
-                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    in_slice = Window.partitionBy("_by", "_slice").orderBy("_t", "_kind", "_tie")
-    local = sliced.select("*", F.max("_ev").over(upto).alias("_local"),
-                          F.lead(F.lit(True)).over(in_slice).isNull().alias("_last_in_slice"))
-
-    # The running maximum at a slice's last row is the slice's maximum: taken
-    # from the same window pass, one row per key and slice.
-    per_slice = local.where("_last_in_slice").select("_by", "_slice", F.col("_local").alias("_slice_max"))
-    earlier = (Window.partitionBy("_by").orderBy("_slice")
-                     .rowsBetween(Window.unboundedPreceding, -1))
-    carried = per_slice.select("_by", "_slice", F.max("_slice_max").over(earlier).alias("_carried"))
-
-    return (local.where(F.col("_kind") == 1)
-                 .join(carried, ["_by", "_slice"], "left")
-                 .select(*probe_cols, F.greatest("_local", "_carried").alias(out_col)))
+    # Only different event times matter, so a burst within one second is one row.
+    times = events.select(F.col(by).alias("_by"), F.col(event_time).alias("_at")).where("_at is not null").distinct()
+    asked = F.struct(*probes.columns)
+    rows = times.withColumn("_probe", F.lit(None).cast(probes.select(asked.alias("p")).schema["p"].dataType)).unionByName(
+        probes.select(F.col(by).alias("_by"), F.col(probe_time).alias("_at"), asked.alias("_probe")))
+    spans = rows.select("*", span_of(F.col("_at"), span_seconds).alias("_span"),
+                        F.when(F.col("_probe").isNull(), F.col("_at")).alias("_event"))
+
+    # Without a rows frame, rows of equal time count as one: an event at the probe's instant is included.
+    upto = Window.partitionBy("_by", "_span").orderBy("_at")
+    local = spans.select("*", F.max("_event").over(upto).alias("_local")).where("_probe is not null")
+    earlier = Window.partitionBy("_by").orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (spans.groupBy("_by", "_span").agg(F.max("_event").alias("_newest"))
+               .select(F.col("_by").alias("_of"), F.col("_span").alias("_in"), F.max("_newest").over(earlier).alias("_carried")))
+    same = F.col("_by").eqNullSafe(F.col("_of")) & F.col("_span").eqNullSafe(F.col("_in"))
+    return local.join(carried, same, "left").select("_probe.*", F.greatest("_local", "_carried").alias(out_col))

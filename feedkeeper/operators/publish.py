@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from feedkeeper.functions.text import encode_json
 from feedkeeper.schemas import FAILURE, RAW_FIELDS, SUCCESS
+from feedkeeper.session import stored
 from feedkeeper.sources.ledger import ledger_outcome_lines, read_ledger_store, write_ledger
 from feedkeeper.sources.messages import DEFAULT_TOPIC, publish_messages
 
@@ -34,9 +35,10 @@ def publish_records(spark: SparkSession, records: DataFrame, topic_target: str,
     ``ledger_line``.
     """
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    messages = (records.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
-                       .select(*order_cols, F.col("id").cast("string").alias("id"),
-                               encode_json(*RAW_FIELDS).alias("value")))
+    # Stored once: the topic, the ledger and the result then hold the same records.
+    messages = stored(records.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
+                      .select(*order_cols, F.col("id").cast("string").alias("id"),
+                              encode_json(*RAW_FIELDS).alias("value")))
     try:
         publish_messages(messages, topic_target, topic=topic, fmt=fmt, options=options)
         sent = True

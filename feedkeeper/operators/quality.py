@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedkeeper.functions.cleansing import IP_SENTINEL, normalize_date, sanitize_ipv4, title_case
+from feedkeeper.functions.ledger import age_seconds
 from feedkeeper.schemas import RAW_FIELDS, SUCCESS
 
 
@@ -52,6 +53,20 @@ def duplicate_payloads(messages: DataFrame) -> DataFrame:
                     .select(F.col("value").cast("string").alias("value"), "copies", "first_at", "last_at"))
 
 
+def delivery_lags(ledger: DataFrame, stamps: DataFrame) -> DataFrame:
+    """Per day and id: first successful publish, first curated record from then on, and the seconds between.
+
+    ``stamps`` has ``id`` and ``processed_at``. An id that was never curated keeps its row, with nulls.
+    """
+    sent = (ledger.where((F.col("status") == SUCCESS) & F.col("published_at").isNotNull() & F.col("id").isNotNull())
+            .groupBy("load_day", "id").agg(F.min("published_at").alias("published_at")))
+    arrived = stamps.where("processed_at is not null").select(F.col("id").alias("curated_id"), "processed_at").distinct()
+    later = (F.col("id") == F.col("curated_id")) & (F.col("processed_at") >= F.col("published_at"))
+    return (sent.join(arrived, later, "left").groupBy("load_day", "id", "published_at")
+            .agg(F.min("processed_at").alias("curated_at"))
+            .withColumn("lag_seconds", age_seconds("published_at", "curated_at")))
+
+
 def id_reconciliation(ledger: DataFrame, curated: DataFrame) -> DataFrame:
     """Per customer id: publish successes and failures, curated records, first and last publish.
 

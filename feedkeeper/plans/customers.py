@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedkeeper.operators import customers as stats
-from feedkeeper.operators.extracts import consolidate
+from feedkeeper.operators.extracts import consolidate, extract_checksums
 from feedkeeper.session import job_folder
 from feedkeeper.sources.curated import extract_id_country as _extract
 from feedkeeper.sources.curated import read_curated_records, record_lines
@@ -93,14 +93,19 @@ def read_curated_day(spark: SparkSession, tables_dir: str, day: str | None = Non
 def consolidate_day_extract(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one extract per day of all its curated lines, replacing that day's last one.
 
-    Returns the extracts as written, read back from ``out_dir`` (a fresh folder
-    under the checkpoint root by default).
+    The extracts go to ``out_dir`` (a fresh folder under the checkpoint root by
+    default). Returns the lines that they hold, with the file each came from.
     """
     out_dir = out_dir or job_folder(spark, "day-extracts")
     lines = record_lines(load_table(spark, tables_dir, "curated_lines"))
     return consolidate(spark, lines, out_dir)
 
 
+def day_extract_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day extract's number of lines and a hash of its content, to tell a replaced extract from the last one."""
+    return extract_checksums(record_lines(load_table(spark, tables_dir, "curated_lines")))
+
+
 # Expected results as DuckDB SQL over the same tables: a whole-word occurrence is a
 # token equal to the word when text is split at every non-word character.
 GENDER_WORD_COUNTS_SQL = r"""

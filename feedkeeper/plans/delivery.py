@@ -7,28 +7,32 @@ time in the ledger, which is what a monitor looking at the latest data sees.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedkeeper.functions.ledger import age_seconds
 from feedkeeper.operators import delivery as counts
 from feedkeeper.operators import liveness
 from feedkeeper.operators.customers import customer_report as _customer_report
+from feedkeeper.operators.quality import delivery_lags as _lags
 from feedkeeper.operators.quality import id_reconciliation as _reconcile
 from feedkeeper.operators.quality import published_not_curated as _not_curated
 from feedkeeper.sources.curated import extract_id_country
 from feedkeeper.sources.ledger import parse_publish_ledger as _parse_ledger
 from feedkeeper.sources.ledger import processed_lines
-from feedkeeper.sources.ledger import read_processed_ledger as _read_processed
-from feedkeeper.sources.tables import load_table
+from feedkeeper.sources.tables import load_table, load_table_if_any
 
 
-def ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _parse_ledger(load_table(spark, tables_dir, "publish_ledger"))
+PROCESSED_LEDGER = "host string, processed_file string, line_no long, line string"
+
+
+def ledger(spark: SparkSession, tables_dir: str, keep_blank: bool = False) -> DataFrame:
+    return _parse_ledger(load_table(spark, tables_dir, "publish_ledger"), keep_blank=keep_blank)
 
 
 def processed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return processed_lines(load_table(spark, tables_dir, "processed_ledger"))
+    """All lines of the processed ledger, which may not exist yet."""
+    return processed_lines(load_table_if_any(spark, tables_dir, "processed_ledger", PROCESSED_LEDGER))
 
 
 def parse_publish_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,7 +42,7 @@ def parse_publish_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_processed_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Processed-ledger records, one per line with an id field."""
-    return _read_processed(load_table(spark, tables_dir, "processed_ledger"))
+    return processed(spark, tables_dir).where("is_record").drop("is_record")
 
 
 def published_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,7 +72,7 @@ def processed_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def transfer_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily transfer report: published, succeeded, failed, latest stamp, processed."""
-    return counts.transfer_report(ledger(spark, tables_dir), processed(spark, tables_dir))
+    return counts.transfer_report(ledger(spark, tables_dir), read_processed_ledger(spark, tables_dir))
 
 
 def compact_timestamp_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,14 +123,14 @@ def feed_stall_periods(spark: SparkSession, tables_dir: str, idle_after: int = 1
 def feed_liveness_as_of(spark: SparkSession, tables_dir: str, as_of=None,
                         idle_after: int = 10) -> DataFrame:
     """Per producer host, whether its feed is streaming at ``as_of``."""
-    parsed = ledger(spark, tables_dir)
+    parsed = ledger(spark, tables_dir, keep_blank=True)
     return liveness.feed_liveness(parsed, as_of, idle_after).select("host", "latest_at", "age_seconds", "status")
 
 
 def etl_readiness_gate(spark: SparkSession, tables_dir: str, as_of=None, fresh_below: int = 2,
                        idle_after: int = 10) -> DataFrame:
     """Per producer host, whether cleansing may claim landed data at ``as_of``."""
-    parsed = ledger(spark, tables_dir)
+    parsed = ledger(spark, tables_dir, keep_blank=True)
     return liveness.etl_gate(parsed, as_of, fresh_below, idle_after).select(
         "host", "latest_at", "age_seconds", "ready")
 
@@ -148,6 +152,11 @@ def published_not_curated(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _not_curated(ledger(spark, tables_dir), curated)
 
 
+def delivery_lag_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and customer id, the seconds from its successful publish to its first curated record."""
+    return _lags(ledger(spark, tables_dir), load_table(spark, tables_dir, "curated_stamps"))
+
+
 def id_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer id: publish outcomes against curated records."""
     curated = extract_id_country(load_table(spark, tables_dir, "curated_lines"))
@@ -161,13 +170,11 @@ def monitor_day_dashboard(spark: SparkSession, tables_dir: str, as_of=None,
     The three per-day summaries are each one row per day, so joining them is
     cheap whatever the size of the ledgers and curated folders.
     """
-    parsed = ledger(spark, tables_dir)
+    parsed = ledger(spark, tables_dir, keep_blank=True)
     if as_of is None:
-        # Newest publish time of the whole ledger: every record is at or before
-        # it, so each day's latest is its maximum and the newest is the maximum
-        # over the days' rows, with no second pass over the ledger.
+        # Every record is at or before the newest publish time, so each day's latest is its maximum.
         latest = F.max("published_at").alias("_latest")
-        at = F.max("_latest").over(Window.partitionBy())
+        at = parsed.agg(F.max("published_at")).scalar()
     else:
         at = F.lit(as_of).cast("timestamp")
         latest = F.max(F.when(F.col("published_at") <= at, F.col("published_at"))).alias("_latest")
@@ -175,8 +182,11 @@ def monitor_day_dashboard(spark: SparkSession, tables_dir: str, as_of=None,
     transfer = counts.transfer_report(parsed, processed(spark, tables_dir), extra_aggs=[latest])
     status = liveness.liveness_status(age_seconds("_latest", at), idle_after)
     transfer = transfer.withColumn("status", status).drop("_latest")
-    customers = _customer_report(extract_id_country(load_table(spark, tables_dir, "curated_lines")))
-    days = transfer.join(customers, "load_day", "full_outer")
+    curated = load_table(spark, tables_dir, "curated_lines")
+    customers = _customer_report(extract_id_country(curated))
+    # A folder without a readable record still counts as a day.
+    folders = curated.select(F.regexp_extract("day_dir", "([0-9]{8})$", 1).alias("load_day")).distinct()
+    days = transfer.join(folders.join(customers, "load_day", "left"), "load_day", "full_outer")
     zero = F.lit(0).cast("long")
     return days.select(
         "load_day",
@@ -270,7 +280,7 @@ pub AS (
          strftime(max(published_at), '%Y%m%d%H%M%S') AS latest_stamp
   FROM ledger GROUP BY load_day
 ),
-proc AS (SELECT load_day, count(id) AS processed FROM ({PROCESSED_LEDGER_LINES_SQL}) GROUP BY load_day)
+proc AS (SELECT load_day, count(id) AS processed FROM ({PROCESSED_LEDGER_LINES_SQL}) WHERE is_record GROUP BY load_day)
 SELECT coalesce(pub.load_day, proc.load_day) AS load_day,
        coalesce(published, 0) AS published, coalesce(succeeded, 0) AS succeeded,
        coalesce(failed, 0) AS failed, latest_stamp, coalesce(processed, 0) AS processed
@@ -386,6 +396,18 @@ SELECT tick_id, host, as_of, latest_at, age_seconds,
 FROM joined
 """
 
+DELIVERY_LAG_BY_ID_SQL = f"""
+WITH sent AS (
+  SELECT load_day, id, min(published_at) AS published_at FROM ({PARSED_PUBLISH_LEDGER_SQL})
+  WHERE status = 'SUCCESS' AND published_at IS NOT NULL AND id IS NOT NULL GROUP BY load_day, id
+), lags AS (
+  SELECT load_day, s.id, published_at, min(timezone('UTC', processed_at)) AS curated_at
+  FROM sent s LEFT JOIN curated_stamps c ON c.id = s.id AND timezone('UTC', processed_at) >= published_at
+  GROUP BY load_day, s.id, published_at
+)
+SELECT *, (floor(epoch(curated_at)) - epoch(published_at))::BIGINT AS lag_seconds FROM lags
+"""
+
 HOURLY_PUBLISH_COUNTS_SQL = f"""
 SELECT host, load_day, date_trunc('hour', published_at) AS hour, count(*) AS records,
        count(*) FILTER (WHERE status = 'SUCCESS') AS succeeded,

@@ -17,9 +17,10 @@ from feedkeeper.functions.ledger import day_key
 from feedkeeper.operators import delivery, liveness
 from feedkeeper.operators.customers import customer_report
 from feedkeeper.operators.publish import publish_records
+from feedkeeper.plans.delivery import read_processed_ledger
 from feedkeeper.schemas import CURATED_FIELDS, TOPIC_MESSAGE
 from feedkeeper.session import job_folder
-from feedkeeper.sources.ledger import processed_lines, read_ledger_store
+from feedkeeper.sources.ledger import read_ledger_store
 from feedkeeper.sources.messages import DEFAULT_TOPIC
 from feedkeeper.sources.tables import load_table
 from feedkeeper.streaming.cleanse import (
@@ -89,7 +90,7 @@ def stream_transfer_report(spark: SparkSession, tables_dir: str, out_dir: str |
     ledger_lines = stream_table(spark, tables_dir, "publish_ledger")
 
     def load_processed() -> DataFrame:
-        return processed_lines(load_table(spark, tables_dir, "processed_ledger"))
+        return read_processed_ledger(spark, tables_dir)
 
     drain(_transfer_stream(ledger_lines, load_processed, f"{root}/report", f"{root}/checkpoint",
                            trigger=None))

@@ -8,10 +8,9 @@ configuration instead.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -46,20 +45,25 @@ def build_session(master: str = "local[*]", app_name: str = "feedkeeper",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this is a shared file system every executor can reach. When the
-    session has none (a bare local session, as in tests) a private folder is
-    created and registered, so later calls agree on it.
+    Every executor must be able to reach it, so there is no default: set it when
+    the session starts.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="feedkeeper-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return root.rstrip("/")
 
 
 def job_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder under the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/feedkeeper/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """``frame`` written once to the shared folder, and read from there: later steps agree on its rows."""
+    context = frame.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoint_root(frame.sparkSession))
+    return frame.checkpoint()

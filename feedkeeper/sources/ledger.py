@@ -22,17 +22,18 @@ from feedkeeper.sources.lines import number_in_order, read_lines
 PROCESSED_HEADER = "ID:STATUS:TIMESTAMP"
 
 
-def parse_publish_ledger(lines: DataFrame, file_col: str = "ledger_file") -> DataFrame:
+def parse_publish_ledger(lines: DataFrame, file_col: str = "ledger_file", keep_blank: bool = False) -> DataFrame:
     """Ledger lines to ``host, load_day, seq, id, status, published_at``.
 
     Empty lines (after one trailing carriage return is dropped) are skipped;
     malformed lines, such as one cut off by a crash, give null fields. The day
     is the first eight characters of the ledger file name and ``seq`` is the
-    line number.
+    line number. ``keep_blank`` keeps empty lines, with null fields, so that
+    hosts and days without any record can be seen.
     """
     text = strip_one_cr(F.col("line"))
     parsed = parse_ledger_line(text)
-    return (lines.where(text != "")
+    return (lines.where(F.lit(keep_blank) | (text != ""))
                  .select("host",
                          F.substring(file_col, 1, 8).alias("load_day"),
                          F.col("line_no").cast("long").alias("seq"),

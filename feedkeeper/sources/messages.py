@@ -8,6 +8,7 @@ columns, which is how it is exercised without a broker.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,6 +69,7 @@ def publish_messages(messages: DataFrame, target: str, topic: str = DEFAULT_TOPI
     partition, offset and time itself. A file target stands in for a topic:
     each writing task acts as one partition, rows get increasing offsets within
     it and the time of the write, so a later read sees what a consumer would.
+    Offsets go on from the greatest one stored, so a position never repeats.
     """
     keyless = messages.select(F.lit(None).cast("binary").alias("key"), "value",
                               F.lit(topic).alias("topic"))
@@ -75,10 +77,17 @@ def publish_messages(messages: DataFrame, target: str, topic: str = DEFAULT_TOPI
         (keyless.write.options(**(options or {})).format("kafka")
                 .option("kafka.bootstrap.servers", target).save())
         return
+    try:
+        last = messages.sparkSession.read.format(fmt).load(target).agg(F.max("offset")).first()[0]
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        last = None  # the topic's first messages
+    first = 0 if last is None else last + 1
     stamped = keyless.select(
         "key", "value", "topic",
         F.spark_partition_id().alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (F.monotonically_increasing_id() + first).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"))
     stamped.write.options(**(options or {})).mode("append").format(fmt).save(target)

@@ -7,6 +7,7 @@ table, in one folder. Jobs take the folder as an argument.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
@@ -29,3 +30,13 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table; Parquet gives column pruning and filter push-down."""
     use_utc(spark)
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def load_table_if_any(spark: SparkSession, tables_dir: str, name: str, schema: str) -> DataFrame:
+    """Read one table; a table that does not exist reads as empty. Any other failure is raised."""
+    try:
+        return load_table(spark, tables_dir, name)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

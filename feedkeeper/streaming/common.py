@@ -13,16 +13,20 @@ REPORT_INTERVAL = "3 seconds"
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, schema=None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A folder's ``<name>.parquet`` files as a stream; new files are picked up as they land."""
+    """The table ``<name>.parquet``, a file or a folder of part files, as a stream.
+
+    New files are picked up as they land.
+    """
     from feedkeeper.sources.tables import use_utc
 
     use_utc(spark)
     if schema is None:
         schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(tables_dir)
+    # As a pattern, the path may be a single file too; a plain path must be a folder.
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.[p]arquet")
 
 
 def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWriter:

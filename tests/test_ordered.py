@@ -1,4 +1,4 @@
-"""Slice-and-stitch operators agree with plain windows, also with one dominant group."""
+"""Span-and-stitch operators agree with plain windows, also with one dominant group."""
 
 import datetime as dt
 import random
@@ -6,7 +6,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from feedkeeper.operators.ordered import latest_at_or_before, with_next
+from feedkeeper.operators.ordered import latest_at_or_before, span_of, with_next
 
 
 def _events(spark, n=3000, seed=3):
@@ -24,9 +24,8 @@ def test_with_next_matches_lead(spark):
     df = _events(spark)
     expected = df.select("host", "day", "seq", F.lead("ts").over(
         Window.partitionBy("host", "day").orderBy("ts", "seq")).alias("next_ts"))
-    for slices in (1, 3, 16):
-        got = with_next(df, ["host", "day"], ["ts", "seq"], ["ts"], num_slices=slices,
-                        min_rows_per_slice=1)
+    for seconds in (1, 60, 900, 86400):
+        got = with_next(df, ["host", "day"], ["ts", "seq"], ["ts"], span_seconds=seconds)
         assert sorted(got.select("host", "day", "seq", "next_ts").collect()) == sorted(expected.collect())
 
 
@@ -42,18 +41,20 @@ def test_latest_at_or_before_matches_brute_force(spark):
     for tick_id, host, as_of in probes_rows:
         times = [r.ts for r in ev if r.host == host and r.ts <= as_of]
         expected[tick_id] = max(times) if times else None
-    for slices in (2, 7):
-        got = latest_at_or_before(probes, events, by="host", probe_time="as_of", event_time="ts",
-                                  probe_key="tick_id", event_keys=["day", "seq"], num_slices=slices,
-                                  min_rows_per_slice=1)
+    for seconds in (7, 900):
+        got = latest_at_or_before(probes, events, by="host", probe_time="as_of", event_time="ts", span_seconds=seconds)
         assert {r.tick_id: r.latest_at for r in got.collect()} == expected
 
 
-def test_slices_split_a_hot_group(spark):
-    from feedkeeper.operators.ordered import _slices
+def test_spans_split_a_hot_group(spark):
+    spans = _events(spark).where("host = 'hot' and day = 'd1'").groupBy(span_of(F.col("ts"), 900)).count().collect()
+    assert len(spans) >= 6
+    assert max(r["count"] for r in spans) < 0.25 * sum(r["count"] for r in spans)
 
+
+def test_planning_reads_no_data(spark):
+    """Building the plan starts no job, whatever the size of the data."""
     df = _events(spark)
-    sliced = _slices(df, ["host", "day", "ts", "seq"], 8, min_rows=1)
-    hot = sliced.where("host = 'hot' and day = 'd1'").groupBy("_slice").count().collect()
-    assert len(hot) >= 4
-    assert max(r["count"] for r in hot) < 0.5 * sum(r["count"] for r in hot)
+    before = spark.sparkContext.statusTracker().getJobIdsForGroup(None)
+    with_next(df, ["host", "day"], ["ts", "seq"], ["ts"])
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup(None) == before
