@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedkeeper.llm.shared import NOT_ALPHANUMERIC, WordHasher, mixed, rows_where, stored, text_key
+from feedkeeper.llm.shared import NOT_ALPHANUMERIC, WordHasher, mixed, rows_where, text_key
+from feedkeeper.session import stored
 
 # 1: the word counts; 0: it may differ.
 MASKS = ("11101011011", "110111010111", "1111001101011")

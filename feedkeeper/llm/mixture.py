@@ -14,7 +14,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedkeeper.llm.shared import running_total, stored, text_key
+from feedkeeper.llm.shared import running_total, text_key
+from feedkeeper.session import stored
 
 WEIGHTS = (5, 2, 1)
 # Weight at the start, middle and end of training, relative to the source's mean, for each entry of WEIGHTS:
