@@ -69,7 +69,7 @@ def seeds(texts: DataFrame, keys: list[str], slots: np.ndarray | None = None) ->
                      pa.array(at)], schema=schema)
 
     columns = ", ".join(f"{k} long" for k in keys)
-    return (texts.select(*keys, F.col("text").cast("binary").alias("text"))
+    return (texts.select(*keys, F.lower("text").cast("binary").alias("text"))
             .mapInArrow(hashed, f"{columns}, words long, seed long, mask int, place long"))
 
 
@@ -96,8 +96,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns doc_id, text_key, item_id, first_word and last_word (the passage in
     the document, words from 0), item_word (where it starts in the item) and
-    equal_words. Words are runs of letters, digits and non-ASCII characters,
-    A-Z lower-cased. Null and empty texts have no passages, and neither has a text
+    equal_words. Words are runs of letters, digits and non-ASCII characters, in
+    lower case. Null and empty texts have no passages, and neither has a text
     that only repeats one word. Equal rows of ``docs`` give one result.
     """
     # A seed that an item repeats counts at its first place only, so the join stays linear in the document's length.

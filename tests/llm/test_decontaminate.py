@@ -29,6 +29,12 @@ def test_finds_passages_with_replaced_words(spark, documents, prose):
     assert sorted(r.doc_id for r in kept.collect()) == [3, 5, 6, 7, 8]
 
 
+def test_case_does_not_matter(spark, documents, prose):
+    item = " ".join(word + "éà" for word in prose(1, 30).split())
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert decontaminate.benchmark_overlaps(documents([(1, item.upper())]), benchmark).first().equal_words == 30
+
+
 def test_repeated_words_do_not_multiply(spark, documents):
     benchmark = spark.createDataFrame([(1, "the " * 500)], "item_id long, text string")
     assert decontaminate.benchmark_overlaps(documents([(1, "the " * 20000)]), benchmark).count() == 0
