@@ -21,8 +21,9 @@ from feedkeeper.plans.delivery import read_processed_ledger
 from feedkeeper.schemas import CURATED_FIELDS, TOPIC_MESSAGE
 from feedkeeper.session import job_folder
 from feedkeeper.sources.ledger import read_ledger_store
-from feedkeeper.sources.messages import DEFAULT_TOPIC
+from feedkeeper.sources.messages import DEFAULT_TOPIC, read_topic
 from feedkeeper.sources.tables import load_table
+from feedkeeper.streaming import live
 from feedkeeper.streaming.cleanse import (
     curate_landed,
     curate_topic,
@@ -126,6 +127,21 @@ def stream_feed_liveness(spark: SparkSession, tables_dir: str, out_dir: str | No
     return current_liveness(spark.read.parquet(f"{root}/events"))
 
 
+def start_live_feed(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC,
+                    out_dir: str | None = None) -> DataFrame:
+    """Run all stages together until the topic's messages have passed; returns records and ids per country."""
+    root = out_dir or job_folder(spark, "live-feed")
+    messages = read_topic(spark, f"{tables_dir.rstrip('/')}/topic_messages.[p]arquet", topic, stream=True)
+    stages = live.start_live_feed(messages, root, *["0 seconds"] * 3)
+    try:
+        for stage in stages.values():
+            stage.processAllAvailable()
+    finally:
+        for stage in stages.values():
+            stage.stop()
+    return live.country_report(spark, root)
+
+
 def run_customer_feed(spark: SparkSession, tables_dir: str, as_of=None, host: str = PRODUCER_HOST,
                       out_dir: str | None = None) -> DataFrame:
     """The whole feed on one topic and shared folders, then the monitor's daily figures.

@@ -37,7 +37,8 @@ def read_topic(spark: SparkSession, path_or_servers: str, topic: str | None = DE
     if fmt == "kafka":
         reader = spark.readStream if stream else spark.read
         reader = reader.format("kafka").option("kafka.bootstrap.servers", path_or_servers)
-        reader = reader.option("subscribe", topic).option("startingOffsets", "earliest")
+        names = ("subscribe", topic) if topic is not None else ("subscribePattern", ".*")
+        reader = reader.option(*names).option("startingOffsets", "earliest")
         df = reader.options(**opts).load()
     else:
         reader = spark.readStream if stream else spark.read
