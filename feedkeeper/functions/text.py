@@ -77,3 +77,16 @@ def encode_json(*cols, null_fields: bool = True) -> Column:
     """A record as UTF-8 JSON bytes, keys in column order, nulls written as null."""
     options = {"ignoreNullFields": "false" if null_fields else "true"}
     return F.to_json(F.struct(*[_col(c) for c in cols]), options).cast("binary")
+
+
+ESCAPE = "\x1b"
+
+
+def as_one_line(text) -> Column:
+    """Text without line breaks, from which :func:`from_one_line` gives the original back."""
+    return F.replace(F.replace(text, F.lit(ESCAPE), F.lit(ESCAPE + "e")), F.lit("\n"), F.lit(ESCAPE + "n"))
+
+
+def from_one_line(line) -> Column:
+    """The text that :func:`as_one_line` turned into ``line``."""
+    return F.replace(F.replace(line, F.lit(ESCAPE + "n"), F.lit("\n")), F.lit(ESCAPE + "e"), F.lit(ESCAPE))

@@ -33,7 +33,7 @@ from feedkeeper.streaming.cleanse import (
     stream_curated,
 )
 from feedkeeper.streaming.common import drain, drain_without_timers, stream_table
-from feedkeeper.streaming.ingest import stream_ingest
+from feedkeeper.streaming.ingest import read_landed, stream_ingest
 from feedkeeper.streaming.liveness import HOST_LATEST, current_liveness, stream_host_latest
 from feedkeeper.streaming.liveness import stream_feed_liveness as _liveness_stream
 from feedkeeper.streaming.reports import stream_customer_report as _customer_stream
@@ -53,14 +53,14 @@ def publish_source_records(spark: SparkSession, tables_dir: str, topic: str = DE
 
 def ingest_topic_to_landing(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC,
                             out_dir: str | None = None) -> DataFrame:
-    """Land the topic's messages as text lines; returns the landed positions and values."""
+    """Land the topic's messages as text lines; returns the landed text with its positions."""
     root = out_dir or job_folder(spark, "ingest")
     messages = stream_table(spark, tables_dir, "topic_messages", TOPIC_MESSAGE)
     if topic is not None:
         messages = messages.where(F.col("topic") == topic)
     drain(stream_ingest(messages, f"{root}/landing", f"{root}/positions", f"{root}/checkpoint",
                         trigger=None))
-    return spark.read.parquet(f"{root}/positions").select("partition", "offset", "value")
+    return read_landed(spark, f"{root}/landing", f"{root}/positions")
 
 
 def cleanse_landed_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

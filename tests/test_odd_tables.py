@@ -8,6 +8,8 @@ from feedkeeper import session
 from feedkeeper.operators.extracts import extract_checksums
 from feedkeeper.operators.publish import publish_records
 from feedkeeper.plans import cleansing, delivery, feed
+from feedkeeper.schemas import TOPIC_MESSAGE
+from feedkeeper.streaming.ingest import read_landed
 
 LEDGER = "host string, ledger_file string, line_no long, line string"
 STREAMS = {
@@ -42,6 +44,21 @@ def test_liveness_reads_folders_of_part_files(spark, sf0001, part_files):
     assert rows[0] == rows[1] and rows[0]
 
 
+def test_landed_values_keep_their_line_breaks(spark, workdir):
+    """Made-up messages with line breaks and escape characters, each of which must land as one line."""
+    values = ["{}", "", "a\nb", "\n", "\x1bn\n\x1be", "\r\n", None]
+    rows = [(None, None if v is None else v.encode(), "customer-records", 0, i, None, 0) for i, v in enumerate(values)]
+    write(spark.createDataFrame(rows, TOPIC_MESSAGE).repartition(3), workdir, "topic_messages")
+    landed = feed.ingest_topic_to_landing(spark, workdir, out_dir=f"{workdir}/out")
+    assert {r.offset: r.value for r in landed.collect()} == {i: v for i, v in enumerate(values) if v is not None}
+    lines = spark.read.option("lineSep", "\n").text(f"{workdir}/out/landing")
+    assert lines.count() == 6
+    spark.createDataFrame([("changed",)] * 6, "value string").coalesce(1).write.mode("overwrite").text(f"{workdir}/out/landing/batch=000000000000")
+    spark.catalog.clearCache()
+    again = read_landed(spark, f"{workdir}/out/landing", f"{workdir}/out/positions")
+    assert {r.value for r in again.collect()} <= {"changed"}
+
+
 def test_missing_processed_ledger_reads_as_empty(spark, workdir):
     write(spark.createDataFrame([("h", "20240301_WAL.dat", 1, "[id]=1:SUCCESS:20240301000000")], LEDGER), workdir, "publish_ledger")
     assert delivery.read_processed_ledger(spark, workdir).collect() == []
