@@ -60,7 +60,8 @@ def _tracker(idle_after: int):
                     best = cand
             if best is None:
                 return
-            state.update(best)
+        # Written back after a timeout too: only that clears the timer, which would else fire at every trigger.
+        state.update(best)
         age = int(now) - best[0]
         status = STREAMING if age <= idle_after else NOT_STREAMING
         if status == STREAMING:
