@@ -12,9 +12,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from feedkeeper.plans import cleansing, customers, delivery, feed
+from feedkeeper.plans import cleansing, customers, delivery, feed, records
 
-MODULES = (customers, cleansing, delivery, feed)
+MODULES = (customers, cleansing, delivery, feed, records)
 
 
 def find_job(name: str):

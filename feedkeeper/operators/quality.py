@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from feedkeeper.functions.cleansing import IP_SENTINEL, normalize_date, sanitize_ipv4, title_case
 from feedkeeper.functions.ledger import age_seconds
+from feedkeeper.functions.text import OBJECT_START_PATTERN, STRICT_JSON
 from feedkeeper.schemas import RAW_FIELDS, SUCCESS
 
 
@@ -86,3 +87,20 @@ def id_reconciliation(ledger: DataFrame, curated: DataFrame) -> DataFrame:
                              F.coalesce("not_succeeded", zero).alias("not_succeeded"),
                              F.coalesce("curated", zero).alias("curated"),
                              "first_published_at", "last_published_at"))
+
+
+def field_inventory(messages: DataFrame) -> DataFrame:
+    """Per topic, key and JSON type of its value: how many messages, and the first and last of them.
+
+    Keys are read from the messages, not from a schema, so new ones appear by
+    themselves. Values that are not JSON objects add nothing; a null is a type
+    of its own, and a missing key is not a null.
+    """
+    text = F.col("value").cast("string")
+    fields = F.when(text.rlike(OBJECT_START_PATTERN), F.from_json(text, "map<string,variant>", STRICT_JSON))
+    kind = F.schema_of_variant("_value")
+    named = (F.when(kind.isNull() | (kind == "VOID"), "null").when(kind.startswith("OBJECT"), "object")
+             .when(kind.startswith("ARRAY"), "array").when(kind.isin("STRING", "BOOLEAN"), F.lower(kind)).otherwise("number"))
+    return (messages.select("topic", "timestamp", F.explode(fields).alias("field", "_value"))
+            .groupBy("topic", "field", named.alias("type"))
+            .agg(F.count("*").alias("messages"), F.min("timestamp").alias("first_at"), F.max("timestamp").alias("last_at")))

@@ -94,7 +94,7 @@ def consolidate_day_extract(spark: SparkSession, tables_dir: str, out_dir: str |
     """Write one extract per day of all its curated lines, replacing that day's last one.
 
     The extracts go to ``out_dir`` (a fresh folder under the checkpoint root by
-    default). Returns the lines that they hold, with the file each came from.
+    default). Returns the lines read back from them, with the file each came from.
     """
     out_dir = out_dir or job_folder(spark, "day-extracts")
     lines = record_lines(load_table(spark, tables_dir, "curated_lines"))

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedkeeper.functions.ledger import day_key
 from feedkeeper.operators import delivery, liveness
 from feedkeeper.operators.customers import customer_report
 from feedkeeper.operators.publish import publish_records
@@ -28,14 +27,13 @@ from feedkeeper.streaming.cleanse import (
     curate_landed,
     curate_topic,
     curated_schema,
-    landed_text_stream,
-    stream_cleanse_text,
     stream_curated,
 )
 from feedkeeper.streaming.common import drain, drain_without_timers, stream_table
 from feedkeeper.streaming.ingest import read_landed, stream_ingest
 from feedkeeper.streaming.liveness import HOST_LATEST, current_liveness, stream_host_latest
 from feedkeeper.streaming.liveness import stream_feed_liveness as _liveness_stream
+from feedkeeper.streaming.reports import live_customer_report
 from feedkeeper.streaming.reports import stream_customer_report as _customer_stream
 from feedkeeper.streaming.reports import stream_transfer_report as _transfer_stream
 
@@ -102,15 +100,9 @@ def stream_customer_report(spark: SparkSession, tables_dir: str, out_dir: str |
     """Run the live customer report over the curated-line stream; returns its final state."""
     root = out_dir or job_folder(spark, "customer-report")
     lines = stream_table(spark, tables_dir, "curated_lines")
-    drain(_customer_stream(lines, f"{root}/report", f"{root}/checkpoint", trigger=None))
-    schema = T.StructType([
-        T.StructField("unique_ids", T.LongType()), T.StructField("unique_countries", T.LongType()),
-        T.StructField("most_country", T.StringType()), T.StructField("least_country", T.StringType()),
-        T.StructField("males", T.LongType()), T.StructField("females", T.LongType()),
-        T.StructField("load_day", T.StringType())])
-    report = spark.read.schema(schema).parquet(f"{root}/report/customer_report")
-    return report.select("load_day", "unique_ids", "unique_countries", "most_country", "least_country",
-                         "males", "females")
+    for stream in _customer_stream(lines, f"{root}/report", f"{root}/checkpoint", trigger=None).values():
+        drain(stream)
+    return live_customer_report(spark, f"{root}/report")
 
 
 def stream_feed_liveness(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -127,18 +119,23 @@ def stream_feed_liveness(spark: SparkSession, tables_dir: str, out_dir: str | No
     return current_liveness(spark.read.parquet(f"{root}/events"))
 
 
-def start_live_feed(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC,
-                    out_dir: str | None = None) -> DataFrame:
-    """Run all stages together until the topic's messages have passed; returns records and ids per country."""
-    root = out_dir or job_folder(spark, "live-feed")
-    messages = read_topic(spark, f"{tables_dir.rstrip('/')}/topic_messages.[p]arquet", topic, stream=True)
-    stages = live.start_live_feed(messages, root, *["0 seconds"] * 3)
+def _let_pass(stages) -> None:
+    """Wait until all messages have passed each running stage in turn, and stop the stages."""
     try:
         for stage in stages.values():
             stage.processAllAvailable()
     finally:
         for stage in stages.values():
             stage.stop()
+
+
+def start_live_feed(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC,
+                    out_dir: str | None = None) -> DataFrame:
+    """Run all stages together until the topic's messages have passed; returns records and ids per country."""
+    root = out_dir or job_folder(spark, "live-feed")
+    messages = read_topic(spark, f"{tables_dir.rstrip('/')}/topic_messages.[p]arquet", topic, stream=True)
+    stages = live.start_live_feed(messages, root, *["0 seconds"] * 3)
+    _let_pass(stages)
     return live.country_report(spark, root)
 
 
@@ -146,33 +143,26 @@ def run_customer_feed(spark: SparkSession, tables_dir: str, as_of=None, host: st
                       out_dir: str | None = None) -> DataFrame:
     """The whole feed on one topic and shared folders, then the monitor's daily figures.
 
-    Publishes the source records to a topic folder with a ledger, lands the
-    topic as text, cleanses the landing into curated folders by processing
-    day, and reports per day: liveness at ``as_of`` (default now), delivery
-    counts (processed counted from the curated records) and customer figures.
-    Each streaming stage drains what is available; deployed, they run side by
-    side on processing-time triggers.
+    Starts the live feed on an empty topic, publishes the source records with
+    a ledger while its stages run, and waits until they have passed. Reports per
+    day: liveness at ``as_of`` (default now), delivery counts (processed counted
+    from the curated records) and customer figures.
     """
     root = out_dir or job_folder(spark, "feed")
-    records = load_table(spark, tables_dir, "source_records")
-    publish_records(spark, records, f"{root}/topic", f"{root}/ledger", host)
-
-    topic = spark.readStream.schema(TOPIC_MESSAGE).parquet(f"{root}/topic")
-    drain(stream_ingest(topic.where(F.col("topic") == DEFAULT_TOPIC), f"{root}/landing",
-                        f"{root}/positions", f"{root}/checkpoints/ingest", trigger=None))
-
-    landed = landed_text_stream(spark, f"{root}/landing/batch=*")
-    drain(stream_cleanse_text(landed, f"{root}/curated", f"{root}/checkpoints/cleanse",
-                              day_key(F.current_timestamp()), trigger=None))
+    spark.createDataFrame([], TOPIC_MESSAGE).write.mode("ignore").parquet(f"{root}/topic")
+    stages = live.start_live_feed(read_topic(spark, f"{root}/topic", stream=True), root, *["0 seconds"] * 3)
+    try:
+        publish_records(spark, load_table(spark, tables_dir, "source_records"), f"{root}/topic", f"{root}/ledger", host)
+    finally:
+        _let_pass(stages)
 
-    schema = curated_schema({"spool_file": T.StringType(), "line_no": T.LongType()})
-    schema = schema.add("batch", T.StringType())
+    schema = curated_schema({"partition": T.IntegerType(), "offset": T.LongType()})
     curated_rows = spark.read.schema(schema).json(f"{root}/curated")
     ledger = read_ledger_store(spark, f"{root}/ledger", host)
     at = F.current_timestamp() if as_of is None else F.lit(as_of).cast("timestamp")
     transfer = delivery.transfer_report(ledger, curated_rows.select("load_day", "id"))
     status = liveness.feed_liveness(ledger, at, by=("load_day",)).select("load_day", "status")
-    customers = customer_report(curated_rows, order_cols=("spool_file", "line_no"),
+    customers = customer_report(curated_rows, order_cols=("partition", "offset"),
                                 country_col="Country")
     zero = F.lit(0).cast("long")
     days = transfer.join(status, "load_day", "left").join(customers, "load_day", "full_outer")

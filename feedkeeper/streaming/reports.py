@@ -1,9 +1,7 @@
 """Live reports: delivery counts and customer statistics kept current as records stream in.
 
-Both reports are small (one row per day), so each refresh rewrites them whole.
-What grows with the data is kept as mergeable state: the transfer report as a
-streaming aggregation per day and status, the customer report as per-batch
-partial aggregates that are merged for the days a batch touched.
+Both reports are small (a few rows per day), so each refresh rewrites them
+whole. What grows with the data is kept in Spark's streaming state.
 """
 
 from __future__ import annotations
@@ -11,22 +9,14 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from feedkeeper.functions.ledger import compact_timestamp
-from feedkeeper.operators.customers import (
-    customer_partials,
-    finish_customer_report,
-    histogram_from_partials,
-    merge_customer_partials,
-)
+from feedkeeper.operators.customers import FEMALE, MALE
 from feedkeeper.operators.delivery import processed_count
 from feedkeeper.schemas import FAILURE, SUCCESS
-from feedkeeper.session import checkpoint_root
 from feedkeeper.sources.curated import extract_id_country
 from feedkeeper.sources.ledger import parse_publish_ledger
 from feedkeeper.streaming.common import REPORT_INTERVAL, with_trigger
@@ -79,73 +69,61 @@ def stream_transfer_report(ledger_lines: DataFrame, load_processed: Callable[[],
     return with_trigger(writer, trigger).start()
 
 
-def _read_state(spark, path: str, schema: T.StructType, days) -> DataFrame:
-    """The stored per-day state for ``days``; empty before the first batch."""
-    try:
-        state = spark.read.schema(schema).parquet(path)
-        state.schema  # resolve the path now
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err.getCondition() or err):
-            raise
-        return spark.createDataFrame([], schema)
-    return state.where(F.col("load_day").isin(days))
+CUSTOMER_COUNTS = ("load_day string, country string, records long, first_seen struct<file_name: string, line_no: long>, "
+                   "males long, females long")
+DAY_IDS = "load_day string, unique_ids long"
 
 
 def stream_customer_report(curated_lines: DataFrame, report_dir: str, checkpoint: str,
-                           trigger: str | None = REPORT_INTERVAL) -> StreamingQuery:
-    """Keep ``customer_report`` and ``country_histogram`` current under ``report_dir``.
-
-    Exact distinct counts cannot be kept as streaming aggregation state, so the
-    state is a table of mergeable partial aggregates per day (per country, per
-    id) under ``_state``. Each micro-batch merges its own partials into the
-    state of the days it touched, then rewrites those days' reports. Work per
-    batch follows the size of the touched days' state, not the number of past
-    batches. Every state row records the last batch merged into it, so a batch
-    replayed after a failure is not merged twice.
+                           trigger: str | None = REPORT_INTERVAL) -> dict[str, StreamingQuery]:
+    """Keep each day's customer figures current under ``report_dir``; returns the handles of two streams.
+
+    ``countries`` counts rows per day and country. ``ids`` lets each day's id
+    pass once and adds up how many are new. Both keep their state in Spark's
+    streaming state, spread by country and by id, so a batch costs what is in it.
+    :func:`live_customer_report` and :func:`live_country_histogram` read the figures.
     """
     rows = extract_id_country(curated_lines)
-    state_path = f"{report_dir}/_state"
-
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        checkpoint_root(spark)  # checkpoint() below needs the shared folder set
-        pieces = customer_partials(batch, by=("load_day",)).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            # Days present in one micro-batch: a handful of rows.
-            touched = [r.load_day for r in pieces.select("load_day").distinct().collect()]
-            if not touched:
-                return
-            schema = T.StructType([f for f in pieces.schema.fields if f.name != "load_day"]
-                                  + [T.StructField("_upto", T.LongType()),
-                                     T.StructField("load_day", T.StringType())])
-            state = _read_state(spark, state_path, schema, touched)
-            done = {r.load_day for r in state.where(F.col("_upto") >= batch_id)
-                                            .select("load_day").distinct().collect()}
-            todo = [d for d in touched if d not in done]
-            if todo:
-                stacked = (state.where(F.col("load_day").isin(todo)).drop("_upto")
-                                .unionByName(pieces.where(F.col("load_day").isin(todo))))
-                merged = (merge_customer_partials(stacked)
-                          .withColumn("_upto", F.lit(batch_id).cast("long"))
-                          .select(*[f.name for f in schema.fields]))
-                # Cut the read of the state before overwriting those days of it.
-                merged = merged.checkpoint(eager=True)
-                (merged.repartition("load_day").write.mode("overwrite")
-                       .option("partitionOverwriteMode", "dynamic")
-                       .partitionBy("load_day").parquet(state_path))
-                current = merged
-            if done:
-                # A replayed batch: some days were merged before; read them back.
-                current = _read_state(spark, state_path, schema, touched)
-            current = current.drop("_upto")
-            for name, frame in (("customer_report", finish_customer_report(current)),
-                                ("country_histogram", histogram_from_partials(current))):
-                # One row per day and country at most: one small file per day.
-                (frame.repartition("load_day").write.mode("overwrite")
-                      .option("partitionOverwriteMode", "dynamic")
-                      .partitionBy("load_day").parquet(f"{report_dir}/{name}"))
-        finally:
-            pieces.unpersist()
-
-    writer = rows.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
-    return with_trigger(writer, trigger).start()
+    gender = F.col("gender")
+    countries = rows.groupBy("load_day", "country").agg(
+        F.count("*").alias("records"), F.min(F.struct("file_name", "line_no")).alias("first_seen"),
+        F.count_if(gender == MALE).alias("males"), F.count_if(gender == FEMALE).alias("females"))
+    new_ids = rows.where("id is not null").select("load_day", "id").dropDuplicates(["load_day", "id"])
+
+    def write_countries(batch: DataFrame, batch_id: int) -> None:
+        batch.coalesce(1).write.mode("overwrite").parquet(f"{report_dir}/countries")
+
+    def add_ids(batch: DataFrame, batch_id: int) -> None:
+        # Totals go to two folders in turn: a batch that is run again starts from the same totals as before.
+        totals = batch.groupBy("load_day").agg(F.count("*").alias("unique_ids"))
+        if batch_id > 0:
+            before = batch.sparkSession.read.schema(DAY_IDS).parquet(f"{report_dir}/ids/turn={(batch_id - 1) % 2}")
+            totals = totals.unionByName(before).groupBy("load_day").agg(F.sum("unique_ids").alias("unique_ids"))
+        totals.coalesce(1).write.mode("overwrite").parquet(f"{report_dir}/ids/turn={batch_id % 2}")
+
+    return {name: with_trigger(stream.writeStream.outputMode(mode).foreachBatch(write)
+                               .option("checkpointLocation", f"{checkpoint}/{name}"), trigger).start()
+            for name, stream, mode, write in (("countries", countries, "complete", write_countries),
+                                              ("ids", new_ids, "append", add_ids))}
+
+
+def live_country_histogram(spark: SparkSession, report_dir: str) -> DataFrame:
+    """Rows per day and country, as far as the stream has come."""
+    counts = spark.read.schema(CUSTOMER_COUNTS).parquet(f"{report_dir}/countries")
+    return counts.where("country is not null").select("load_day", "country", "records")
+
+
+def live_customer_report(spark: SparkSession, report_dir: str) -> DataFrame:
+    """The customer report per day, as far as the streams have come."""
+    known = F.col("country").isNotNull()
+    days = spark.read.schema(CUSTOMER_COUNTS).parquet(f"{report_dir}/countries").groupBy("load_day").agg(
+        F.count("country").alias("unique_countries"),
+        F.min_by("country", F.when(known, F.struct(-F.col("records"), "first_seen"))).alias("most_country"),
+        F.min_by("country", F.when(known, F.struct("records", "first_seen"))).alias("least_country"),
+        F.sum("males").alias("males"), F.sum("females").alias("females"))
+    # Totals only grow, so the greater one is the newer one.
+    ids = spark.read.schema(DAY_IDS).parquet(f"{report_dir}/ids").groupBy(F.col("load_day").alias("day")).agg(
+        F.max("unique_ids").alias("unique_ids"))
+    return days.join(ids, F.col("load_day").eqNullSafe(F.col("day")), "left").select(
+        "load_day", F.coalesce("unique_ids", F.lit(0)).alias("unique_ids"), "unique_countries", "most_country",
+        "least_country", "males", "females")

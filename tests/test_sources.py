@@ -1,5 +1,6 @@
 """Readers and writers: numbered lines, JSON arrays, ledgers, curated folders, extracts."""
 
+import glob
 import json
 import os
 
@@ -115,6 +116,22 @@ def test_consolidate_replaces_only_rerun_days(spark, workdir):
     assert spark.read.text(f"{workdir}/out/load_day=d2").count() == 1
 
 
+def test_consolidate_returns_what_the_extracts_hold(spark, workdir):
+    rows = [(f"2024030{i % 3}" if i % 7 else "20240301", f"{i % 5}.json", i, f"line {i}") for i in range(300)]
+    frame = spark.createDataFrame(rows, "load_day string, file_name string, line_no long, line string").repartition(6)
+    back = consolidate(spark, frame, f"{workdir}/out")
+    assert sorted(map(tuple, back.collect())) == sorted(rows)
+    day = "".join(open(path).read() for path in sorted(glob.glob(f"{workdir}/out/load_day=20240301/part-*")))
+    assert day.splitlines() == [r[3] for r in sorted(rows) if r[0] == "20240301"]
+    # Damage one extract on purpose: the result shows it.
+    damaged = glob.glob(f"{workdir}/out/load_day=20240302/part-*")[0]
+    text = open(damaged).read()
+    os.remove(os.path.join(os.path.dirname(damaged), f".{os.path.basename(damaged)}.crc"))
+    with open(damaged, "w") as out:
+        out.write(text.replace("line", "LINE", 1))
+    assert back.where("line like 'LINE%'").count() == 1
+
+
 def test_read_messages_from_files(spark, workdir):
     # Made-up landed lines: a trailing comma, two glued objects, junk and a blank line.
     _write(f"{workdir}/landing/spool-1.txt",
