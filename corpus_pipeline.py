@@ -14,6 +14,9 @@ from feedkeeper.llm.jobs import SHARDS
 from feedkeeper.llm.shared import load
 from feedkeeper.session import job_folder
 
+# Carries the training order from the mixture to the shards.
+MOMENT = "training_moment"
+
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in no language that the labelled ones teach."""
@@ -32,12 +35,12 @@ def without_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Put documents in training order, each as often as its source's target asks for."""
-    return mixture.mixed_documents(docs)
+    return mixture.mixed_documents(docs, MOMENT)
 
 
 def sharded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Give every document its shard and its slot there."""
-    return shards.assign(docs, SHARDS).select("doc_id", "size", "text_crc32", "shard", "slot")
+    """Give every document its shard and its slot there; slots follow the training order."""
+    return shards.assign(docs, SHARDS, order=MOMENT).select("doc_id", "size", "text_crc32", "shard", "slot")
 
 
 STAGES = [

@@ -114,12 +114,16 @@ def mix(docs: DataFrame, weights=WEIGHTS, schedules=SCHEDULES, share: Fraction =
                          (F.col("size") * F.size(used)).alias("taken"), positions.alias("positions"))
 
 
-def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
-    """Whole rows of ``docs`` in training order, each as often as the mix uses it."""
+def mixed_documents(docs: DataFrame, moment_column: str | None = None, **settings) -> DataFrame:
+    """Whole rows of ``docs`` in training order, each as often as the mix uses it.
+
+    With ``moment_column``, a column of that name has the moment of training (0 to 1) of each use.
+    """
     used = (mix(docs, **settings).where("size(positions) > 0")
             .groupBy("doc_id", "text_key").agg(F.first("positions").alias("positions"))
             .select(F.col("doc_id").alias("used_id"), F.col("text_key").alias("used_key"), "positions"))
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), text_key().alias("key"))
     same = F.col("id").eqNullSafe(F.col("used_id")) & F.col("key").eqNullSafe(F.col("used_key"))
     return (rows.join(used, same).select("row", "id", F.explode("positions").alias("position"))
-            .repartitionByRange("position", "id").sortWithinPartitions("position", "id").select("row.*"))
+            .repartitionByRange("position", "id").sortWithinPartitions("position", "id")
+            .select("row.*", *([F.col("position").alias(moment_column)] if moment_column else [])))

@@ -57,20 +57,22 @@ def shard_of(key: Column, tree: dict[int, dict[int, dict[int, float]]]) -> Colum
     return descend(tree, ["region", "rack", "shard"])
 
 
-def assign(docs: DataFrame, shards: int, grown: int | None = None) -> DataFrame:
+def assign(docs: DataFrame, shards: int, grown: int | None = None, order: str | None = None) -> DataFrame:
     """One row per input row: doc_id, size, text_crc32, shard, slot and, if asked for, grown_shard.
 
     ``size`` is the text's UTF-8 bytes (a null text has none) plus 16 for its
-    header. ``slot`` counts a shard's rows from 0 without gaps. ``grown_shard``
-    is the shard in a tree of ``grown`` shards. Rows of equal id share a shard;
-    rows without an id count as one id.
+    header. ``slot`` counts a shard's rows from 0 without gaps, in the order of
+    the column named by ``order``, or else of a hash. ``grown_shard`` is the
+    shard in a tree of ``grown`` shards. Rows of equal id share a shard; rows
+    without an id count as one id.
     """
     body = F.encode("text", "UTF-8")
     rows = docs.select(F.col("doc_id").cast("long"), (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
-                       F.crc32(F.coalesce(body, F.lit(b""))).alias("text_crc32"))
+                       F.crc32(F.coalesce(body, F.lit(b""))).alias("text_crc32"),
+                       (F.col(order) if order else F.lit(None)).alias("order"))
     key = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
     rows = rows.withColumns({
-        "shard": shard_of(key, even_tree(shards)), "one": F.lit(1), "order": F.xxhash64("doc_id", "text_crc32"),
+        "shard": shard_of(key, even_tree(shards)), "one": F.lit(1), "order": F.col("order") if order else F.xxhash64("doc_id", "text_crc32"),
         "grown_shard": shard_of(key, even_tree(grown)) if grown else F.lit(None).cast("int")})
     return (running_total(rows, "shard", ["order", "doc_id", "text_crc32"], "one", "slot")
             .select("doc_id", "size", "text_crc32", "shard", "slot", "grown_shard"))
