@@ -2,10 +2,10 @@
 
 A mask marks which of a run of words count and which may differ. The marked
 words at every place of a text are hashed once per mask, so an equal hash shows
-a common passage even where single words were replaced. Equal hashes on the same
-diagonal (document position less benchmark position) are then put together:
-each vouches for its marked words, and a passage is reported if enough words
-are vouched for, nearly without gaps.
+a common passage even where single words were replaced. It gives a diagonal
+(document position less benchmark position), on which the words of document and
+item are then compared one by one. The best stretch there is the one with the most
+equal words, nearly without gaps; it is reported if they are enough.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ MIN_WORDS = 16
 MIN_SHARE = 0.8
 # Slots of the table that tells which hashes the benchmark has: its size is fixed, however large the benchmark.
 FILTER_SLOTS = 1 << 23
+# Diagonals whose words are handed on at once.
+DIAGONALS = 1024
 
 
 def seed_hashes(words: np.ndarray, mask: str) -> np.ndarray:
@@ -38,10 +40,16 @@ def seed_hashes(words: np.ndarray, mask: str) -> np.ndarray:
     return mixed(total)
 
 
+def several_words(words: np.ndarray, length: int) -> np.ndarray:
+    """Whether the next ``length`` words are not all the same, for every place where they fit."""
+    changes = np.concatenate([[0], np.cumsum(words[1:] != words[:-1])])
+    return changes[length - 1:] > changes[:max(0, len(words) - length + 1)]
+
+
 def seeds(texts: DataFrame, keys: list[str], slots: np.ndarray | None = None) -> DataFrame:
     """(keys, words, seed, mask, place) of the seeds of every ``text``; place counts words from 0.
 
-    ``slots`` leaves out seeds that the benchmark surely lacks.
+    Runs of one repeated word have none. ``slots`` leaves out seeds that the benchmark surely lacks.
     """
     schema = pa.schema([*[(k, pa.int64()) for k in keys], ("words", pa.int64()), ("seed", pa.int64()),
                         ("mask", pa.int32()), ("place", pa.int64())])
@@ -57,6 +65,8 @@ def seeds(texts: DataFrame, keys: list[str], slots: np.ndarray | None = None) ->
                 for number, mask in enumerate(MASKS):
                     found = seed_hashes(words, mask)
                     keep = owner[:len(found)] == owner[len(mask) - 1:] if len(found) else np.zeros(0, bool)
+                    if len(found):
+                        keep &= several_words(words, len(mask))
                     if slots is not None:
                         keep &= in_slots(found, slots)
                     place = np.flatnonzero(keep)
@@ -91,6 +101,76 @@ def taken_slots(benchmark_seeds: DataFrame) -> np.ndarray:
     return np.packbits(bits, bitorder="little")
 
 
+def item_words(benchmark: DataFrame) -> DataFrame:
+    """(item_id, item: the hashes of its words) of every benchmark text."""
+    def hashed(batches):
+        hasher = WordHasher(NOT_ALPHANUMERIC)
+        for batch in batches:
+            for first, words, bounds in hasher.slices(batch.column("text")):
+                lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(words.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([batch.column("item_id").slice(first, len(lists)), lists], ["item_id", "item"])
+
+    return (benchmark.select(F.col("item_id").cast("long"), F.lower("text").cast("binary").alias("text"))
+            .mapInArrow(hashed, "item_id long, item array<long>"))
+
+
+def facing_words(found: DataFrame) -> DataFrame:
+    """(doc_id, text_key, item_id, shift, start, facing): the document's words that face the item's on each diagonal.
+
+    ``found`` has doc_id, text_key, text and diagonals, a list of (item_id,
+    shift, item_words). ``start`` is the place of the first such word in the document.
+    """
+    def cut(batches):
+        hasher = WordHasher(NOT_ALPHANUMERIC)
+        for batch in batches:
+            for first, words, bounds in hasher.slices(batch.column("text")):
+                some = batch.column("diagonals").slice(first, len(bounds) - 1)
+                item, shift, size = some.flatten().flatten()
+                owner = np.repeat(np.arange(len(some)), some.value_lengths().to_numpy())
+                begin = np.maximum(shift.to_numpy(), 0)
+                end = np.minimum(shift.to_numpy() + size.to_numpy(), np.diff(bounds)[owner])
+                for k in range(0, len(owner), DIAGONALS):
+                    part = slice(k, k + DIAGONALS)
+                    length = end[part] - begin[part]
+                    ends = np.concatenate([[0], np.cumsum(length)])
+                    at = np.arange(ends[-1]) + np.repeat(bounds[owner[part]] + begin[part] - ends[:-1], length)
+                    lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(words[at].view(np.int64)))
+                    rows = pa.array(owner[part] + first)
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("doc_id").take(rows), batch.column("text_key").take(rows), item[part], shift[part],
+                         pa.array(begin[part]), lists], ["doc_id", "text_key", "item_id", "shift", "start", "facing"])
+
+    return found.select("doc_id", "text_key", "text", "diagonals").mapInArrow(
+        cut, "doc_id long, text_key long, item_id long, shift long, start long, facing array<long>")
+
+
+def best_stretch(equal: np.ndarray) -> tuple[int, int, int]:
+    """(first, last, equal words) of the stretch with the most equal words that are MIN_SHARE of its length."""
+    count = np.concatenate([[0], np.cumsum(equal)])
+    # What a stretch has over the share is the difference of two of these, so it may start wherever one is no larger.
+    over = np.round(count - MIN_SHARE * np.arange(len(count)), 6)
+    start = np.searchsorted(-np.minimum.accumulate(over), -over)
+    stop = int(np.argmax(count - count[start]))
+    inside = np.flatnonzero(equal[start[stop]:stop]) + start[stop]
+    return (int(inside[0]), int(inside[-1]), len(inside)) if len(inside) else (0, 0, 0)
+
+
+def stretches(compared: DataFrame) -> DataFrame:
+    """Each diagonal's best stretch: first_word, last_word and equal_words in place of start and equal."""
+    names = ["doc_id", "text_key", "item_id", "shift", "enough"]
+
+    def found(batches):
+        for batch in batches:
+            equal, start = batch.column("equal"), batch.column("start").to_numpy()
+            best = np.array([best_stretch(e.values.to_numpy(zero_copy_only=False)) for e in equal], np.int64).reshape(-1, 3)
+            yield pa.RecordBatch.from_arrays(
+                [*[batch.column(k) for k in names], pa.array(start + best[:, 0]), pa.array(start + best[:, 1]),
+                 pa.array(best[:, 2])], [*names, "first_word", "last_word", "equal_words"])
+
+    return compared.select(*names, "start", "equal").mapInArrow(
+        found, ", ".join(f"{k} long" for k in [*names, "first_word", "last_word", "equal_words"]))
+
+
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item that share a passage.
 
@@ -106,18 +186,21 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                    .agg(F.max("words").alias("item_words"), F.min("place").alias("item_place")))
     rows = docs.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), "text")
     hits = seeds(rows, ["doc_id", "text_key"], taken_slots(items)).join(items, ["seed", "mask"])
-    # The marked words of a hit, as places in the document.
-    marks = F.array(*[F.array(*[F.lit(k) for k, mark in enumerate(mask) if mark == "1"]) for mask in MASKS])
-    equal = F.explode(F.transform(marks[F.col("mask")], lambda k: k + F.col("place")))
-    diagonal = ["doc_id", "text_key", "item_id", "shift"]
-    words = hits.select("doc_id", "text_key", "item_id", (F.col("place") - F.col("item_place")).alias("shift"),
-                        "item_words", equal.alias("word"))
-    runs = words.groupBy(*diagonal).agg(
-        F.count_distinct("word").alias("equal_words"), F.min("word").alias("first_word"),
-        F.max("word").alias("last_word"), F.max("item_words").alias("item_words"))
-    length = F.col("last_word") - F.col("first_word") + 1
-    enough = F.least(F.lit(MIN_WORDS), F.ceil(MIN_SHARE * F.col("item_words")))
-    passages = runs.where((F.col("equal_words") >= enough) & (F.col("equal_words") >= MIN_SHARE * length))
+    diagonals = hits.groupBy("doc_id", "text_key", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).agg(
+        F.max("item_words").alias("item_words"))
+    listed = diagonals.groupBy(F.col("doc_id").alias("hit_id"), F.col("text_key").alias("hit_key")).agg(
+        F.collect_list(F.struct("item_id", "shift", "item_words")).alias("diagonals"))
+    same = F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.col("text_key") == F.col("hit_key"))
+    texts = rows.select("doc_id", "text_key", F.lower("text").cast("binary").alias("text")).join(listed, same)
+    known = item_words(benchmark).withColumnRenamed("item_id", "known_id")
+    faced = facing_words(texts).join(known, F.col("item_id").eqNullSafe(F.col("known_id")))
+    opposite = F.slice("item", (F.col("start") - F.col("shift") + 1).cast("int"), F.size("facing"))
+    equal = F.zip_with("facing", opposite, lambda a, b: F.coalesce(a == b, F.lit(False)))
+    enough = F.least(F.lit(MIN_WORDS), F.ceil(MIN_SHARE * F.size("item")))
+    compared = faced.select("doc_id", "text_key", "item_id", "shift", "start", equal.alias("equal"), enough.alias("enough"))
+    # Few diagonals have enough equal words at all; a stretch is looked for on these.
+    hopeful = compared.where(F.size(F.filter("equal", lambda e: e)) >= F.col("enough"))
+    passages = stretches(hopeful).where(F.col("equal_words") >= F.col("enough"))
     best = F.max_by(F.struct("first_word", "last_word", (F.col("first_word") - F.col("shift")).alias("item_word"),
                              "equal_words"), F.struct("equal_words", "shift"))
     return (passages.groupBy("doc_id", "text_key", "item_id").agg(best.alias("best"))

@@ -1,3 +1,4 @@
+import numpy as np
 from pyspark.sql import functions as F
 
 from feedkeeper.llm import decontaminate
@@ -29,6 +30,34 @@ def test_finds_passages_with_replaced_words(spark, documents, prose):
     assert sorted(r.doc_id for r in kept.collect()) == [3, 5, 6, 7, 8]
 
 
+def test_each_part_of_a_rewritten_item_counts(spark, documents, prose):
+    item, host = prose(1, 105), prose(4, 50)
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    docs = documents([(1, f"{host} {changed(item, *range(40, 65))} {host}"), (2, changed(item, *range(12, 105)))])
+    (found,) = decontaminate.benchmark_overlaps(docs, benchmark).collect()
+    assert (found.doc_id, found.first_word, found.last_word, found.item_word, found.equal_words) == (1, 50, 89, 0, 40)
+
+
+def test_equal_words_count_wherever_they_stand(spark, documents, prose):
+    items = [prose(i, 20) for i in range(100)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = documents([(i, changed(item, i % 19, (i * 7 + 3) % 20)) for i, item in enumerate(items)])
+    found = {r.doc_id: r for r in decontaminate.benchmark_overlaps(docs, benchmark).collect()}
+    assert set(found) == set(range(100))
+    assert all(r.item_id == d and r.equal_words == 20 - len({d % 19, (d * 7 + 3) % 20}) for d, r in found.items())
+
+
+def test_best_stretch_follows_the_definition():
+    draw = np.random.default_rng(5)
+    for share in (0.3, 0.7, 0.8, 0.95) * 20:
+        equal = draw.random(40) < share
+        most = max((int(equal[a:b].sum()) for a in range(40) for b in range(a + 1, 41)
+                    if 5 * equal[a:b].sum() >= 4 * (b - a)), default=0)
+        first, last, words = decontaminate.best_stretch(equal)
+        assert words == most == equal[first:last + 1].sum() or most == 0 == words
+        assert 5 * words >= 4 * (last - first + 1) or not words
+
+
 def test_case_does_not_matter(spark, documents, prose):
     item = " ".join(word + "éà" for word in prose(1, 30).split())
     benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
