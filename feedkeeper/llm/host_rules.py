@@ -91,7 +91,9 @@ def host_rates(measures: DataFrame) -> DataFrame:
         mean, spread = moments[f"{name}_mean"] or 0.0, moments[f"{name}_spread"] or 0.0
         # How far hosts differ beyond what chance explains tells how much the prior counts for.
         chance = mean * (1 - mean)
-        real = spread - chance * (moments["noise"] or 0.0)
+        # The spread of the rates is real * (1 - noise) + chance * noise.
+        noise = moments["noise"] or 0.0
+        real = (spread - chance * noise) / (1 - noise) if noise < 1 else chance  # single documents don't show hosts to be alike
         size = min(max(chance / real - 1, PRIOR_SIZE[0]), PRIOR_SIZE[1]) if real > 0 else PRIOR_SIZE[1]
         rates.append(((F.col(name) + mean * size) / (F.col("documents") + size)).alias(f"{name}_rate"))
     return hosts.select("host", "documents", *rates)

@@ -44,3 +44,14 @@ def test_no_python_on_the_way(documents):
     plan = host_rules.text_measures(documents([(1, "a")]))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan
     assert host_rules.judge(documents([])).collect() == []
+
+
+def test_many_tiny_hosts_do_not_hide_a_bad_one(spark):
+    """Made-up hosts: most have one document; of the large ones a third fail in 60 % of theirs, the others never."""
+    hosts = [(f"one{h}", 1, int(h % 5 == 0)) for h in range(900)] + [(f"large{h}", 100, 60 * (h % 3 == 0)) for h in range(99)]
+    rows = [(h, 5 if i < failed else 50) for h, n, failed in [*hosts, ("bad", 18, 14)] for i in range(n)]
+    measures = spark.createDataFrame(rows, "host string, n_words long").select(
+        "*", (F.col("n_words") * 5).alias("word_chars"), F.lit(0).alias("n_symbols"), F.lit(0).alias("n_repeat_words"))
+    assert 0.7 < host_rules.host_rates(measures).where("host = 'bad'").first().basic_rate < 0.78
+    single = host_rules.host_rates(measures.where("host like 'one%'")).agg(F.min("basic_rate"), F.max("basic_rate")).first()
+    assert single[0] < 0.2 and single[1] > 0.5
