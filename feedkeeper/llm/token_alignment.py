@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -61,6 +62,8 @@ class Aligner:
         self.bytes_b = [self._piece(number) for number in range(self.second.get_piece_size())]
         self.sizes = [np.array([len(t) for t in tokens]) for tokens in (self.bytes_a, self.bytes_b)]
         self.spaced = [np.array([t[:1] == b" " for t in tokens]) for tokens in (self.bytes_a, self.bytes_b)]
+        # Each id as text and its number of bytes.
+        self.tokens_a, self.tokens_b = ([(str(i), len(t)) for i, t in enumerate(tokens)] for tokens in (self.bytes_a, self.bytes_b))
         self.windows: dict[tuple[bytes, bytes], tuple[bytes, int, bytes]] = {}
 
     def _piece(self, number: int) -> bytes:
@@ -99,22 +102,24 @@ class Aligner:
 
     def _window(self, a: list[int], b: list[int]) -> tuple[bytes, int, bytes]:
         """The same for one window, whose two sides have equal bytes."""
-        (sizes_a, sizes_b), links, groups, i, j, from_i, from_j = self.sizes, [], [], 0, 0, 0, 0
-        end_a, end_b = sizes_a[a[0]], sizes_b[b[0]]
-        while True:
-            links.append((a[i], b[j]))
-            step_a, step_b = end_a <= end_b, end_b <= end_a
-            i, j = i + step_a, j + step_b
-            if step_a and step_b:
-                groups.append("|".join(",".join(map(str, side)) for side in (a[from_i:i], b[from_j:j])))
-                from_i, from_j = i, j
-                if i == len(a):
-                    break
-            if step_a:
-                end_a += sizes_a[a[i]]
-            if step_b:
-                end_b += sizes_b[b[j]]
-        return ";".join(groups).encode(), len(groups), np.array(links, np.int32).tobytes()
+        tokens_a, tokens_b = self.tokens_a, self.tokens_b
+        links, groups, side_a, side_b, others, rest = array("i"), [], [], [], iter(b), 0
+        for x in a:
+            name, left = tokens_a[x]
+            side_a.append(name)
+            while left:
+                if not rest:
+                    y = next(others)
+                    name, rest = tokens_b[y]
+                    side_b.append(name)
+                links.append(x)
+                links.append(y)
+                shared = min(left, rest)
+                left, rest = left - shared, rest - shared
+            if not rest:
+                groups.append(",".join(side_a) + "|" + ",".join(side_b))
+                side_a, side_b = [], []
+        return ";".join(groups).encode(), len(groups), links.tobytes()
 
 
 @lru_cache(maxsize=1)
