@@ -62,8 +62,8 @@ class Aligner:
         self.bytes_b = [self._piece(number) for number in range(self.second.get_piece_size())]
         self.sizes = [np.array([len(t) for t in tokens]) for tokens in (self.bytes_a, self.bytes_b)]
         self.spaced = [np.array([t[:1] == b" " for t in tokens]) for tokens in (self.bytes_a, self.bytes_b)]
-        # Each id as text and its number of bytes.
-        self.tokens_a, self.tokens_b = ([(str(i), len(t)) for i, t in enumerate(tokens)] for tokens in (self.bytes_a, self.bytes_b))
+        # Each id as text after a comma, and its number of bytes.
+        self.tokens_a, self.tokens_b = ([(f",{i}", len(t)) for i, t in enumerate(tokens)] for tokens in (self.bytes_a, self.bytes_b))
         self.windows: dict[tuple[bytes, bytes], tuple[bytes, int, bytes]] = {}
 
     def _piece(self, number: int) -> bytes:
@@ -88,38 +88,38 @@ class Aligner:
         _, in_a, in_b = np.intersect1d(at_a, at_b, assume_unique=True, return_indices=True)
         cuts_a, cuts_b = ((marked[shared] * 4).tolist() for marked, shared in ((marked_a, in_a), (marked_b, in_b)))
         raw_a, raw_b = a.tobytes(), b.tobytes()
-        known, found = self.windows, []
-        for start_a, end_a, start_b, end_b in zip(cuts_a, [*cuts_a[1:], len(raw_a)], cuts_b, [*cuts_b[1:], len(raw_b)]):
-            ids = raw_a[start_a:end_a], raw_b[start_b:end_b]
-            window = known.get(ids)
+        ids = [(raw_a[start_a:end_a], raw_b[start_b:end_b]) for start_a, end_a, start_b, end_b in
+               zip(cuts_a, [*cuts_a[1:], len(raw_a)], cuts_b, [*cuts_b[1:], len(raw_b)])]
+        if len(self.windows) >= REMEMBERED:
+            self.windows.clear()
+        found = list(map(self.windows.get, ids))
+        for place, window in enumerate(found):
             if window is None:
-                if len(known) >= REMEMBERED:
-                    known.clear()
-                window = known[ids] = self._window(*(np.frombuffer(side, np.int32).tolist() for side in ids))
-            found.append(window)
+                found[place] = self.windows[ids[place]] = self._window(*(array("i", side) for side in ids[place]))
         groups, counts, links = zip(*found) if found else ((), (), ())
         return b";".join(groups), sum(counts), np.frombuffer(b"".join(links), np.int32).reshape(-1, 2)
 
-    def _window(self, a: list[int], b: list[int]) -> tuple[bytes, int, bytes]:
+    def _window(self, a: array, b: array) -> tuple[bytes, int, bytes]:
         """The same for one window, whose two sides have equal bytes."""
         tokens_a, tokens_b = self.tokens_a, self.tokens_b
-        links, groups, side_a, side_b, others, rest = array("i"), [], [], [], iter(b), 0
+        links, groups, side_a, side_b, others, rest = [], [], "", "", iter(b), 0
         for x in a:
             name, left = tokens_a[x]
-            side_a.append(name)
+            side_a += name
             while left:
                 if not rest:
                     y = next(others)
                     name, rest = tokens_b[y]
-                    side_b.append(name)
-                links.append(x)
-                links.append(y)
-                shared = min(left, rest)
-                left, rest = left - shared, rest - shared
+                    side_b += name
+                links += x, y
+                if left > rest:
+                    left, rest = left - rest, 0
+                else:
+                    left, rest = 0, rest - left
             if not rest:
-                groups.append(",".join(side_a) + "|" + ",".join(side_b))
-                side_a, side_b = [], []
-        return ";".join(groups).encode(), len(groups), links.tobytes()
+                groups.append(f"{side_a[1:]}|{side_b[1:]}")
+                side_a = side_b = ""
+        return ";".join(groups).encode(), len(groups), array("i", links).tobytes()
 
 
 @lru_cache(maxsize=1)
