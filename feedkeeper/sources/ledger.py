@@ -17,7 +17,7 @@ from feedkeeper.functions.ledger import (
     parse_ledger_line,
     strip_one_cr,
 )
-from feedkeeper.sources.lines import number_in_order, read_lines
+from feedkeeper.sources.lines import number_in_order, number_split_rows, read_lines, text_rows
 
 PROCESSED_HEADER = "ID:STATUS:TIMESTAMP"
 
@@ -140,11 +140,8 @@ def read_ledger_store(spark: SparkSession, path: str, host: str | None = None) -
     ``seq`` numbers each host-day's stored lines from 1 in file-name then line
     order, counting blank lines too, the way a single ledger file would.
     """
-    host_glob = f"host={host}" if host is not None else "host=*"
-    lines = read_lines(spark, f"{path.rstrip('/')}/{host_glob}/load_day=*/*.txt")
-    lines = lines.select(F.regexp_extract("file_path", r"host=([^/]+)/", 1).alias("host"),
-                         F.regexp_extract("file_path", r"load_day=([^/]+)/", 1).alias("load_day"),
-                         "file_name", "line_no", "line")
+    rows = text_rows(spark, path, "*.txt", folder_cols=("host", "load_day"), only=None if host is None else F.col("host") == host)
+    lines = number_split_rows(rows).select("host", "load_day", "file_name", "line_no", "line")
     # Part files are numbered in write order; the number is zero-padded to five
     # digits only, so order by its value (then name), not by the name alone.
     part = F.regexp_extract("file_name", r"^part-([0-9]+)", 1)

@@ -21,6 +21,7 @@ from feedkeeper.functions.text import (
     parse_json_object,
 )
 from feedkeeper.schemas import RAW_FIELDS, RAW_MESSAGE, TOPIC_MESSAGE, string_struct
+from feedkeeper.sources.lines import as_written
 
 DEFAULT_TOPIC = "customer-records"
 
@@ -107,7 +108,7 @@ def read_messages(spark: SparkSession, path: str, schema=RAW_MESSAGE) -> DataFra
     object is read. Adds ``spool_file`` (the file's path).
     """
     return (spark.read.schema(schema).options(**STRICT_JSON).json(path)
-                 .select(F.col("_metadata.file_path").alias("spool_file"),
+                 .select(as_written("_metadata.file_path").alias("spool_file"),
                          *[f.name for f in schema.fields]))
 
 
