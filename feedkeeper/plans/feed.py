@@ -31,11 +31,13 @@ from feedkeeper.streaming.cleanse import (
 )
 from feedkeeper.streaming.common import drain, drain_without_timers, stream_table
 from feedkeeper.streaming.ingest import read_landed, stream_ingest
+from feedkeeper.streaming.lateness import ALLOWED_DELAY, hourly_messages, stream_late_messages
 from feedkeeper.streaming.liveness import HOST_LATEST, current_liveness, stream_host_latest
 from feedkeeper.streaming.liveness import stream_feed_liveness as _liveness_stream
 from feedkeeper.streaming.reports import live_customer_report
 from feedkeeper.streaming.reports import stream_customer_report as _customer_stream
 from feedkeeper.streaming.reports import stream_transfer_report as _transfer_stream
+from feedkeeper.streaming.versions import newest
 
 PRODUCER_HOST = "producer-local"
 
@@ -93,7 +95,7 @@ def stream_transfer_report(spark: SparkSession, tables_dir: str, out_dir: str |
 
     drain(_transfer_stream(ledger_lines, load_processed, f"{root}/report", f"{root}/checkpoint",
                            trigger=None))
-    return spark.read.parquet(f"{root}/report/transfer_report")
+    return newest(spark, f"{root}/report/transfer_report")
 
 
 def stream_customer_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -119,6 +121,15 @@ def stream_feed_liveness(spark: SparkSession, tables_dir: str, out_dir: str | No
     return current_liveness(spark.read.parquet(f"{root}/events"))
 
 
+def late_messages_by_hour(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC,
+                          allowed_delay: str = ALLOWED_DELAY, out_dir: str | None = None) -> DataFrame:
+    """Count the topic's messages by the hour of their own time, late ones apart."""
+    root = out_dir or job_folder(spark, "late-messages")
+    messages = stream_table(spark, tables_dir, "topic_messages", TOPIC_MESSAGE).where(F.col("topic") == topic)
+    drain(stream_late_messages(messages, root, f"{root}/checkpoint", allowed_delay, trigger=None))
+    return hourly_messages(spark, root)
+
+
 def _let_pass(stages) -> None:
     """Wait until all messages have passed each running stage in turn, and stop the stages."""
     try:

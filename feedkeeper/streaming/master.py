@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedkeeper.operators.history import MESSAGE_ORDER
 from feedkeeper.schemas import CURATED_FIELDS
 from feedkeeper.streaming.common import CLEANSE_INTERVAL, with_trigger
+from feedkeeper.streaming.versions import VersionedTable
 
 
 def newest_records(records: DataFrame) -> DataFrame:
@@ -21,15 +22,12 @@ def newest_records(records: DataFrame) -> DataFrame:
 
 def stream_customer_master(records: DataFrame, table: str, checkpoint: str,
                            trigger: str | None = CLEANSE_INTERVAL) -> StreamingQuery:
-    """Keep ``newest_records`` of a stream in ``table``.
+    """Keep ``newest_records`` of a stream in ``table``; read it with :func:`feedkeeper.streaming.versions.newest`.
 
     The streaming state holds one row per id, so a late message never replaces
-    a newer one. Every refresh writes the table anew from that state: a refresh
-    that broke off is made good by the next run, and none counts a message twice.
+    a newer one. Every refresh writes a new version from that state: one that
+    broke off leaves the last version readable, and none counts a message twice.
     Choose the trigger by how long it takes to write all customers.
     """
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
-
-    writer = newest_records(records).writeStream.outputMode("complete").foreachBatch(refresh)
+    writer = newest_records(records).writeStream.outputMode("complete").foreachBatch(VersionedTable(table).write)
     return with_trigger(writer.option("checkpointLocation", checkpoint), trigger).start()

@@ -1,7 +1,7 @@
 """Live reports: delivery counts and customer statistics kept current as records stream in.
 
-Both reports are small (a few rows per day), so each refresh rewrites them
-whole. What grows with the data is kept in Spark's streaming state.
+Both reports are small (a few rows per day), so each refresh writes a new version
+of them whole. What grows with the data is kept in Spark's streaming state.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from feedkeeper.schemas import FAILURE, SUCCESS
 from feedkeeper.sources.curated import extract_id_country
 from feedkeeper.sources.ledger import parse_publish_ledger
 from feedkeeper.streaming.common import REPORT_INTERVAL, with_trigger
+from feedkeeper.streaming.versions import VersionedTable, newest
 
 
 def transfer_from_status_counts(per_status: DataFrame, processed: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def transfer_from_status_counts(per_status: DataFrame, processed: DataFrame) ->
 def stream_transfer_report(ledger_lines: DataFrame, load_processed: Callable[[], DataFrame],
                            report_dir: str, checkpoint: str,
                            trigger: str | None = REPORT_INTERVAL) -> StreamingQuery:
-    """Keep ``transfer_report`` and ``status_distribution`` current under ``report_dir``.
+    """Keep ``transfer_report`` and ``status_distribution`` current under ``report_dir``; read them with :func:`newest`.
 
     ``ledger_lines`` is a stream of publish-ledger lines. The streaming state is
     one row per day and status (partially aggregated in every task, so a busy
@@ -53,14 +54,14 @@ def stream_transfer_report(ledger_lines: DataFrame, load_processed: Callable[[],
         F.count(F.lit(1)).alias("records"), F.count("id").alias("published"),
         F.max("published_at").alias("latest_at"))
 
+    distribution, report = (VersionedTable(f"{report_dir}/{name}") for name in ("status_distribution", "transfer_report"))
+
     def refresh(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             # Both tables hold one row per day (and status): write each as one file.
-            batch.select("load_day", "status", "records").coalesce(1).write.mode("overwrite").parquet(
-                f"{report_dir}/status_distribution")
-            transfer_from_status_counts(batch, load_processed()).coalesce(1).write.mode(
-                "overwrite").parquet(f"{report_dir}/transfer_report")
+            distribution.write(batch.select("load_day", "status", "records").coalesce(1), batch_id)
+            report.write(transfer_from_status_counts(batch, load_processed()).coalesce(1), batch_id)
         finally:
             batch.unpersist()
 
@@ -90,16 +91,16 @@ def stream_customer_report(curated_lines: DataFrame, report_dir: str, checkpoint
         F.count_if(gender == MALE).alias("males"), F.count_if(gender == FEMALE).alias("females"))
     new_ids = rows.where("id is not null").select("load_day", "id").dropDuplicates(["load_day", "id"])
 
+    counts, totals = VersionedTable(f"{report_dir}/countries"), VersionedTable(f"{report_dir}/ids")
+
     def write_countries(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{report_dir}/countries")
+        counts.write(batch.coalesce(1), batch_id)
 
     def add_ids(batch: DataFrame, batch_id: int) -> None:
-        # Totals go to two folders in turn: a batch that is run again starts from the same totals as before.
-        totals = batch.groupBy("load_day").agg(F.count("*").alias("unique_ids"))
-        if batch_id > 0:
-            before = batch.sparkSession.read.schema(DAY_IDS).parquet(f"{report_dir}/ids/turn={(batch_id - 1) % 2}")
-            totals = totals.unionByName(before).groupBy("load_day").agg(F.sum("unique_ids").alias("unique_ids"))
-        totals.coalesce(1).write.mode("overwrite").parquet(f"{report_dir}/ids/turn={batch_id % 2}")
+        # A batch that is run again starts from the same totals as before.
+        before = newest(batch.sparkSession, totals.path, DAY_IDS, before=batch_id)
+        added = batch.groupBy("load_day").agg(F.count("*").alias("unique_ids")).unionByName(before)
+        totals.write(added.groupBy("load_day").agg(F.sum("unique_ids").alias("unique_ids")).coalesce(1), batch_id)
 
     return {name: with_trigger(stream.writeStream.outputMode(mode).foreachBatch(write)
                                .option("checkpointLocation", f"{checkpoint}/{name}"), trigger).start()
@@ -109,21 +110,19 @@ def stream_customer_report(curated_lines: DataFrame, report_dir: str, checkpoint
 
 def live_country_histogram(spark: SparkSession, report_dir: str) -> DataFrame:
     """Rows per day and country, as far as the stream has come."""
-    counts = spark.read.schema(CUSTOMER_COUNTS).parquet(f"{report_dir}/countries")
+    counts = newest(spark, f"{report_dir}/countries", CUSTOMER_COUNTS)
     return counts.where("country is not null").select("load_day", "country", "records")
 
 
 def live_customer_report(spark: SparkSession, report_dir: str) -> DataFrame:
     """The customer report per day, as far as the streams have come."""
     known = F.col("country").isNotNull()
-    days = spark.read.schema(CUSTOMER_COUNTS).parquet(f"{report_dir}/countries").groupBy("load_day").agg(
+    days = newest(spark, f"{report_dir}/countries", CUSTOMER_COUNTS).groupBy("load_day").agg(
         F.count("country").alias("unique_countries"),
         F.min_by("country", F.when(known, F.struct(-F.col("records"), "first_seen"))).alias("most_country"),
         F.min_by("country", F.when(known, F.struct("records", "first_seen"))).alias("least_country"),
         F.sum("males").alias("males"), F.sum("females").alias("females"))
-    # Totals only grow, so the greater one is the newer one.
-    ids = spark.read.schema(DAY_IDS).parquet(f"{report_dir}/ids").groupBy(F.col("load_day").alias("day")).agg(
-        F.max("unique_ids").alias("unique_ids"))
+    ids = newest(spark, f"{report_dir}/ids", DAY_IDS).withColumnRenamed("load_day", "day")
     return days.join(ids, F.col("load_day").eqNullSafe(F.col("day")), "left").select(
         "load_day", F.coalesce("unique_ids", F.lit(0)).alias("unique_ids"), "unique_countries", "most_country",
         "least_country", "males", "females")

@@ -16,6 +16,7 @@ from feedkeeper.sources.migration import migrate_curated
 from feedkeeper.streaming.cleanse import curate_topic
 from feedkeeper.streaming.common import drain
 from feedkeeper.streaming.master import stream_customer_master
+from feedkeeper.streaming.versions import newest
 
 START = dt.datetime(2024, 3, 1)
 ORDER = ("timestamp", "partition", "offset")
@@ -63,7 +64,7 @@ def test_late_message_and_restart_leave_the_newest_record(spark, workdir):
         spark.createDataFrame(batch, TOPIC_MESSAGE).write.mode("append").parquet(f"{workdir}/topic")
         stream = curate_topic(spark.readStream.schema(TOPIC_MESSAGE).parquet(f"{workdir}/topic"), None, ORDER)
         drain(stream_customer_master(stream, f"{workdir}/master", f"{workdir}/checkpoint", trigger=None))
-    got = {r.id: (r.Country, r.messages) for r in spark.read.parquet(f"{workdir}/master").collect()}
+    got = {r.id: (r.Country, r.messages) for r in newest(spark, f"{workdir}/master").collect()}
     assert got == {"7": ("Peru", 2), "8": (None, 2)}
 
 
