@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedkeeper.operators import customers as stats
+from feedkeeper.operators import returning
 from feedkeeper.operators.extracts import consolidate, extract_checksums
 from feedkeeper.session import job_folder
 from feedkeeper.sources.curated import extract_id_country as _extract
@@ -85,6 +86,18 @@ def approx_distinct_ids_by_day(spark: SparkSession, tables_dir: str) -> DataFram
     return stats.approx_distinct_ids(curated_rows(spark, tables_dir))
 
 
+def returning_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New, returning and lost customers between each week and every later one.
+
+    A sketch of each day's ids is stored first; the weeks are made from them. With
+    :mod:`feedkeeper.operators.returning`, stored sketches compare any other periods.
+    """
+    daily = job_folder(spark, "daily-ids")
+    returning.daily_sketches(curated_rows(spark, tables_dir)).write.parquet(daily)
+    weeks = returning.period_sketches(spark.read.parquet(daily), returning.week_of())
+    return returning.compare_periods(weeks, weeks).withColumnsRenamed({"earlier": "earlier_week", "later": "later_week"})
+
+
 def read_curated_day(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
     """Curated records of one day, or of all days, by field name."""
     return read_curated_records(load_table(spark, tables_dir, "curated_lines"), day)

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from feedkeeper.functions.ledger import age_seconds
 from feedkeeper.operators import delivery as counts
-from feedkeeper.operators import liveness
+from feedkeeper.operators import liveness, rates
 from feedkeeper.operators.customers import customer_report as _customer_report
 from feedkeeper.operators.quality import delivery_lags as _lags
 from feedkeeper.operators.quality import id_reconciliation as _reconcile
 from feedkeeper.operators.quality import published_not_curated as _not_curated
+from feedkeeper.session import job_folder
 from feedkeeper.sources.curated import extract_id_country
 from feedkeeper.sources.ledger import parse_publish_ledger as _parse_ledger
 from feedkeeper.sources.ledger import processed_lines
@@ -140,6 +141,21 @@ def hourly_publish_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.hourly_publish_counts(ledger(spark, tables_dir))
 
 
+def publish_rate_changes(spark: SparkSession, tables_dir: str, idle_after: int = 10) -> DataFrame:
+    """When each producer's publish rate changed, and from what to what, apart from stalls."""
+    return rates.rate_changes(record_age_seconds(spark, tables_dir), idle_after)
+
+
+def publish_gap_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and 99th percentile of the seconds between a producer's records, by day, week and month.
+
+    The gap counts of each host and day are stored first; all periods are made from them.
+    """
+    daily = job_folder(spark, "daily-gaps")
+    rates.daily_gap_counts(record_age_seconds(spark, tables_dir)).write.parquet(daily)
+    return rates.gap_quantiles(spark.read.parquet(daily))
+
+
 def feed_status_at_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Liveness and readiness of the producer feed at every monitor check."""
     ticks = load_table(spark, tables_dir, "monitor_ticks")
