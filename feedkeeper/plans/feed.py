@@ -37,7 +37,7 @@ from feedkeeper.streaming.liveness import stream_feed_liveness as _liveness_stre
 from feedkeeper.streaming.reports import live_customer_report
 from feedkeeper.streaming.reports import stream_customer_report as _customer_stream
 from feedkeeper.streaming.reports import stream_transfer_report as _transfer_stream
-from feedkeeper.streaming.versions import newest
+from feedkeeper.sources.versions import newest
 
 PRODUCER_HOST = "producer-local"
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedkeeper.streaming.common import REPORT_INTERVAL, with_trigger
-from feedkeeper.streaming.versions import VersionedTable, newest
+from feedkeeper.sources.versions import VersionedTable, newest
 
 ALLOWED_DELAY = "10 minutes"
 OFFSETS = 100_000  # Offsets that one task looks at together.

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedkeeper.operators.history import MESSAGE_ORDER
 from feedkeeper.schemas import CURATED_FIELDS
 from feedkeeper.streaming.common import CLEANSE_INTERVAL, with_trigger
-from feedkeeper.streaming.versions import VersionedTable
+from feedkeeper.sources.versions import VersionedTable
 
 
 def newest_records(records: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def newest_records(records: DataFrame) -> DataFrame:
 
 def stream_customer_master(records: DataFrame, table: str, checkpoint: str,
                            trigger: str | None = CLEANSE_INTERVAL) -> StreamingQuery:
-    """Keep ``newest_records`` of a stream in ``table``; read it with :func:`feedkeeper.streaming.versions.newest`.
+    """Keep ``newest_records`` of a stream in ``table``; read it with :func:`feedkeeper.sources.versions.newest`.
 
     The streaming state holds one row per id, so a late message never replaces
     a newer one. Every refresh writes a new version from that state: one that

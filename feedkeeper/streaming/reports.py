@@ -20,7 +20,7 @@ from feedkeeper.schemas import FAILURE, SUCCESS
 from feedkeeper.sources.curated import extract_id_country
 from feedkeeper.sources.ledger import parse_publish_ledger
 from feedkeeper.streaming.common import REPORT_INTERVAL, with_trigger
-from feedkeeper.streaming.versions import VersionedTable, newest
+from feedkeeper.sources.versions import VersionedTable, newest
 
 
 def transfer_from_status_counts(per_status: DataFrame, processed: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from feedkeeper.plans import feed
 from feedkeeper.schemas import TOPIC_MESSAGE
 from feedkeeper.streaming import lateness
 from feedkeeper.streaming.common import drain
-from feedkeeper.streaming.versions import KEPT, VersionedTable, newest
+from feedkeeper.sources.versions import KEPT, VersionedTable, newest
 
 START = dt.datetime(2024, 3, 1)
 

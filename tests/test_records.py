@@ -16,7 +16,7 @@ from feedkeeper.sources.migration import migrate_curated
 from feedkeeper.streaming.cleanse import curate_topic
 from feedkeeper.streaming.common import drain
 from feedkeeper.streaming.master import stream_customer_master
-from feedkeeper.streaming.versions import newest
+from feedkeeper.sources.versions import newest
 
 START = dt.datetime(2024, 3, 1)
 ORDER = ("timestamp", "partition", "offset")
