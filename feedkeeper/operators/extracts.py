@@ -32,7 +32,10 @@ def consolidate(spark: SparkSession, lines: DataFrame, out_dir: str, day_col: st
     firsts = sources.groupBy("_part", F.col(day_col).alias("_day")).agg(F.min("_place").alias("_first"))
     same_day = F.col(day_col).eqNullSafe(F.col("_day"))
     sources = sources.join(firsts, "_part").where(same_day).withColumn("_line", F.col("_place") - F.col("_first") + 1)
-    written = spark.read.option("lineSep", "\n").schema(f"value string, {day_col} string").text(out_dir).select(
+    # One row per day; the other days' extracts are not read.
+    days = [row[0] for row in firsts.select("_day").distinct().collect()]
+    just_written = F.coalesce(F.col(day_col).isin([day for day in days if day is not None]), F.lit(None in days))
+    written = spark.read.option("lineSep", "\n").schema(f"value string, {day_col} string").text(out_dir).where(just_written).select(
         F.col(day_col).alias("_in"), F.col("value").alias("line"), F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("_split"), F.monotonically_increasing_id().alias("_row"))
     extracts = number_split_rows(written).select(

@@ -32,7 +32,7 @@ from feedkeeper.streaming.cleanse import (
 from feedkeeper.streaming.common import drain, drain_without_timers, stream_table
 from feedkeeper.streaming.ingest import read_landed, stream_ingest
 from feedkeeper.streaming.lateness import ALLOWED_DELAY, hourly_messages, stream_late_messages
-from feedkeeper.streaming.liveness import HOST_LATEST, current_liveness, stream_host_latest
+from feedkeeper.streaming.liveness import current_liveness, host_latest_stream, stream_host_latest
 from feedkeeper.streaming.liveness import stream_feed_liveness as _liveness_stream
 from feedkeeper.streaming.reports import live_customer_report
 from feedkeeper.streaming.reports import stream_customer_report as _customer_stream
@@ -111,11 +111,11 @@ def stream_feed_liveness(spark: SparkSession, tables_dir: str, out_dir: str | No
     """Run live liveness tracking over the ledger stream; returns each host's status now."""
     root = out_dir or job_folder(spark, "liveness")
     ledger_lines = stream_table(spark, tables_dir, "publish_ledger")
-    # Stage one reduces each micro-batch to a row per host; stage two keeps the
+    # Stage one keeps a row per host; stage two keeps the
     # per-host state and timers. The timers would keep a drained run going, so
     # it runs without empty batches.
     drain(stream_host_latest(ledger_lines, f"{root}/latest", f"{root}/checkpoints/latest", trigger=None))
-    latest = spark.readStream.schema(HOST_LATEST).parquet(f"{root}/latest/batch=*")
+    latest = host_latest_stream(spark, f"{root}/latest")
     drain_without_timers(spark, lambda: _liveness_stream(latest, f"{root}/events",
                                                          f"{root}/checkpoints/events", trigger=None))
     return current_liveness(spark.read.parquet(f"{root}/events"))

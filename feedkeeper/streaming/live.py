@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from feedkeeper.sources.versions import VersionedTable, newest
 from feedkeeper.streaming.cleanse import curate_topic, curated_schema, stream_curated
 from feedkeeper.streaming.common import CLEANSE_INTERVAL, INGEST_INTERVAL, REPORT_INTERVAL, with_trigger
 
@@ -26,11 +27,14 @@ def _follow(spark: SparkSession, folder: str, schema) -> DataFrame:
     return spark.readStream.schema(schema).json(folder)
 
 
-def _count_batches(rows: DataFrame, folder: str, checkpoint: str, trigger: str | None) -> StreamingQuery:
-    """Write each batch's rows per country. A batch that is run again replaces its own counts."""
+def _count_rows(rows: DataFrame, folder: str, checkpoint: str, trigger: str | None) -> StreamingQuery:
+    """Keep the number of rows per country. A batch that is run again starts from the same totals as before."""
+    totals = VersionedTable(folder)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("Country").agg(F.count("*").alias("n"))
-        counts.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+        counts = batch.groupBy("Country").agg(F.count("*").alias("n")).unionByName(
+            newest(batch.sparkSession, folder, COUNTS, before=batch_id))
+        totals.write(counts.groupBy("Country").agg(F.sum("n").alias("n")).coalesce(1), batch_id)
 
     return with_trigger(rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), trigger).start()
 
@@ -56,14 +60,14 @@ def start_live_feed(messages: DataFrame, root: str, ingest_every: str = INGEST_I
     new_ids = records.where("id is not null").select("Country", "id").dropDuplicates(["Country", "id"])
     return {
         "ingest": ingest, "cleanse": cleanse,
-        "records": _count_batches(records.select("Country"), f"{root}/report/records", f"{marks}/records", report_every),
-        "ids": _count_batches(new_ids, f"{root}/report/ids", f"{marks}/ids", report_every),
+        "records": _count_rows(records.select("Country"), f"{root}/report/records", f"{marks}/records", report_every),
+        "ids": _count_rows(new_ids, f"{root}/report/ids", f"{marks}/ids", report_every),
     }
 
 
 def country_report(spark: SparkSession, root: str) -> DataFrame:
     """Curated records and different customer ids per country, as far as the streams have come."""
-    counts = [spark.read.schema(COUNTS).parquet(f"{root}/report/{name}").select(
+    counts = [newest(spark, f"{root}/report/{name}", COUNTS).select(
         "Country", *[(F.col("n") if name == own else F.lit(0)).alias(column)
                      for own, column in (("records", "records"), ("ids", "unique_ids"))]) for name in ("records", "ids")]
     return counts[0].unionByName(counts[1]).groupBy("Country").agg(

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState
@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedkeeper.functions.ledger import parse_ledger_line, strip_one_cr
 from feedkeeper.schemas import NOT_STREAMING, STREAMING
+from feedkeeper.sources.versions import VersionedTable, newest
 from feedkeeper.streaming.common import REPORT_INTERVAL, with_trigger
 
 IDLE_AFTER = 10
@@ -31,6 +32,13 @@ LIVENESS_EVENT = ("host string, latest_epoch long, latest_id string, ledger_file
 LIVENESS_STATE = "latest_epoch long, latest_id string, ledger_file string, line_no long"
 
 
+HOST_LATEST = T.StructType([
+    T.StructField("host", T.StringType()), T.StructField("ledger_file", T.StringType()),
+    T.StructField("line_no", T.LongType()), T.StructField("id", T.StringType()),
+    T.StructField("epoch", T.LongType()),
+])
+
+
 def timed_records(ledger_lines: DataFrame) -> DataFrame:
     """Ledger lines with a publish time, as epoch seconds and ledger position."""
     text = strip_one_cr(F.col("line"))
@@ -85,21 +93,28 @@ def latest_per_host(records: DataFrame) -> DataFrame:
 
 def stream_host_latest(ledger_lines: DataFrame, latest_dir: str, checkpoint: str,
                        trigger: str | None = REPORT_INTERVAL) -> StreamingQuery:
-    """First stage: reduce every micro-batch to one row per host, its latest record.
+    """First stage: keep one row per host, its latest record so far; :func:`host_latest_stream` follows them.
 
     The reduction is pre-aggregated in every task, so a host holding most of
-    a batch costs one row per task; rows go to ``<latest_dir>/batch=<id>/``,
-    which a replayed batch overwrites.
+    a batch costs one row per task. Each version has all hosts, so a follower that
+    misses one loses nothing and old ones can go.
     """
+    table = VersionedTable(latest_dir)
 
     def reduce(batch: DataFrame, batch_id: int) -> None:
-        latest_per_host(timed_records(batch)).write.mode("overwrite").parquet(
-            f"{latest_dir.rstrip('/')}/batch={batch_id:012d}")
+        before = newest(batch.sparkSession, latest_dir, HOST_LATEST, before=batch_id)
+        table.write(latest_per_host(timed_records(batch).unionByName(before)).coalesce(1), batch_id)
 
     writer = ledger_lines.writeStream.foreachBatch(reduce).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()
 
 
+def host_latest_stream(spark: SparkSession, latest_dir: str) -> DataFrame:
+    """The rows that :func:`stream_host_latest` writes, as a stream."""
+    return (spark.readStream.schema(HOST_LATEST).option("ignoreMissingFiles", "true")
+            .parquet(f"{latest_dir.rstrip('/')}/version=*"))
+
+
 def stream_feed_liveness(records: DataFrame, events_dir: str, checkpoint: str,
                          trigger: str | None = REPORT_INTERVAL, idle_after: int = IDLE_AFTER) -> StreamingQuery:
     """Append a status event per host whenever its latest record or its status changes.
@@ -118,13 +133,6 @@ def stream_feed_liveness(records: DataFrame, events_dir: str, checkpoint: str,
     return with_trigger(writer, trigger).start()
 
 
-HOST_LATEST = T.StructType([
-    T.StructField("host", T.StringType()), T.StructField("ledger_file", T.StringType()),
-    T.StructField("line_no", T.LongType()), T.StructField("id", T.StringType()),
-    T.StructField("epoch", T.LongType()),
-])
-
-
 def current_liveness(events: DataFrame, idle_after: int = IDLE_AFTER) -> DataFrame:
     """Per host: latest record, its id, and the status by the clock now."""
     last = F.max_by(F.struct("latest_epoch", "latest_id"),

@@ -114,6 +114,12 @@ def test_consolidate_replaces_only_rerun_days(spark, workdir):
     got = {(r.load_day, r.value) for r in spark.read.text(f"{workdir}/out").collect()}
     assert got == {("d1", "z"), ("d2", "y")}
     assert spark.read.text(f"{workdir}/out/load_day=d2").count() == 1
+    # The other days' extracts are not read back: one that can't be read does no harm.
+    for name in glob.glob(f"{workdir}/out/load_day=d2/.part-*.crc"):
+        with open(name, "wb") as out:
+            out.write(b"crc\0\0\0\x02\0" + b"wrong" * 4)
+    again = consolidate(spark, spark.createDataFrame([("d1", "c.json", 1, "new")], schema), f"{workdir}/out")
+    assert [(r.load_day, r.line) for r in again.collect()] == [("d1", "new")]
 
 
 def test_consolidate_returns_what_the_extracts_hold(spark, workdir):
