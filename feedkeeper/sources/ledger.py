@@ -9,7 +9,7 @@ every host and day is parsed in parallel.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedkeeper.functions.ledger import (
@@ -42,6 +42,17 @@ def parse_publish_ledger(lines: DataFrame, file_col: str = "ledger_file", keep_b
                          parsed["published_at"].alias("published_at")))
 
 
+def _is_processed_record() -> Column:
+    line = F.col("line")
+    return (F.col("line_no") != 1) & (line != "") & (line != PROCESSED_HEADER)
+
+
+def processed_id() -> Column:
+    """The id of a processed-ledger line; null where there is none."""
+    first = F.get(F.split("line", ":", -1), 0)
+    return F.when(_is_processed_record() & (first != ""), first)
+
+
 def processed_lines(lines: DataFrame, file_col: str = "processed_file") -> DataFrame:
     """All processed-ledger lines split on ':' with an ``is_record`` flag.
 
@@ -50,14 +61,12 @@ def processed_lines(lines: DataFrame, file_col: str = "processed_file") -> DataF
     record at all.
     """
     parts = F.split(F.col("line"), ":", -1)
-    is_record = ((F.col("line_no") != 1) & (F.col("line") != "")
-                 & (F.col("line") != PROCESSED_HEADER))
-    first = F.get(parts, 0)
+    is_record = _is_processed_record()
     return lines.select(
         "host",
         F.substring(file_col, 1, 8).alias("load_day"),
         F.col("line_no").cast("long").alias("line_no"),
-        F.when(is_record & (first != ""), first).alias("id"),
+        processed_id().alias("id"),
         F.when(is_record, F.get(parts, 1)).alias("status"),
         F.when(is_record, F.get(parts, 2)).alias("processed_stamp"),
         is_record.alias("is_record"),
