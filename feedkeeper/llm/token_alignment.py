@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -62,9 +61,10 @@ class Aligner:
         self.bytes_b = [self._piece(number) for number in range(self.second.get_piece_size())]
         self.sizes = [np.array([len(t) for t in tokens]) for tokens in (self.bytes_a, self.bytes_b)]
         self.spaced = [np.array([t[:1] == b" " for t in tokens]) for tokens in (self.bytes_a, self.bytes_b)]
-        # Each id as text after a comma, and its number of bytes.
-        self.tokens_a, self.tokens_b = ([(f",{i}", len(t)) for i, t in enumerate(tokens)] for tokens in (self.bytes_a, self.bytes_b))
-        self.windows: dict[tuple[bytes, bytes], tuple[bytes, int, bytes]] = {}
+        self.numbers = max(len(self.bytes_a), len(self.bytes_b))
+        self.names = [f"{number}{sign}" for sign in ",|;" for number in range(self.numbers)]
+        self.lengths = np.array([len(name) for name in self.names])
+        self.windows: dict[bytes, tuple[bytes, bytes]] = {}
 
     def _piece(self, number: int) -> bytes:
         piece = self.second.id_to_piece(number)
@@ -74,7 +74,7 @@ class Aligner:
         """Both token id arrays of a space and ``text``; none if the text is empty or a tokenizer changes it."""
         if text:
             a, b, whole = self.first.encode_ordinary(" " + text), self.second.encode(text), b" " + text.encode()
-            if b"".join([self.bytes_a[i] for i in a]) == whole == b"".join([self.bytes_b[i] for i in b]):
+            if self.first.decode_bytes(a) == whole == b"".join([self.bytes_b[i] for i in b]):
                 return np.array(a, np.int32), np.array(b, np.int32)
         return np.zeros(0, np.int32), np.zeros(0, np.int32)
 
@@ -86,40 +86,45 @@ class Aligner:
             starts.append(((np.cumsum(sizes[ids]) - sizes[ids])[marked], marked))
         (at_a, marked_a), (at_b, marked_b) = starts
         _, in_a, in_b = np.intersect1d(at_a, at_b, assume_unique=True, return_indices=True)
-        cuts_a, cuts_b = ((marked[shared] * 4).tolist() for marked, shared in ((marked_a, in_a), (marked_b, in_b)))
-        raw_a, raw_b = a.tobytes(), b.tobytes()
-        ids = [(raw_a[start_a:end_a], raw_b[start_b:end_b]) for start_a, end_a, start_b, end_b in
-               zip(cuts_a, [*cuts_a[1:], len(raw_a)], cuts_b, [*cuts_b[1:], len(raw_b)])]
+        cuts_a, cuts_b = np.append(marked_a[in_a], len(a)), np.append(marked_b[in_b], len(b))
+        # Both sides in one array, window by window: first a's ids, then b's as negative numbers.
+        both = np.empty(len(a) + len(b), np.int32)
+        both[np.arange(len(a)) + np.repeat(cuts_b[:-1], np.diff(cuts_a))] = a
+        both[np.arange(len(b)) + np.repeat(cuts_a[1:], np.diff(cuts_b))] = ~b
+        raw, cuts = both.tobytes(), ((cuts_a + cuts_b) * 4).tolist()
+        ids = [raw[start:end] for start, end in zip(cuts, cuts[1:])]
         if len(self.windows) >= REMEMBERED:
             self.windows.clear()
-        found = list(map(self.windows.get, ids))
-        for place, window in enumerate(found):
-            if window is None:
-                found[place] = self.windows[ids[place]] = self._window(*(array("i", side) for side in ids[place]))
-        groups, counts, links = zip(*found) if found else ((), (), ())
-        return b";".join(groups), sum(counts), np.frombuffer(b"".join(links), np.int32).reshape(-1, 2)
-
-    def _window(self, a: array, b: array) -> tuple[bytes, int, bytes]:
-        """The same for one window, whose two sides have equal bytes."""
-        tokens_a, tokens_b = self.tokens_a, self.tokens_b
-        links, groups, side_a, side_b, others, rest = [], [], "", "", iter(b), 0
-        for x in a:
-            name, left = tokens_a[x]
-            side_a += name
-            while left:
-                if not rest:
-                    y = next(others)
-                    name, rest = tokens_b[y]
-                    side_b += name
-                links += x, y
-                if left > rest:
-                    left, rest = left - rest, 0
-                else:
-                    left, rest = 0, rest - left
-            if not rest:
-                groups.append(f"{side_a[1:]}|{side_b[1:]}")
-                side_a = side_b = ""
-        return ";".join(groups).encode(), len(groups), array("i", links).tobytes()
+        new = [window for window in dict.fromkeys(ids) if window not in self.windows]
+        if new:
+            self.windows.update(zip(new, self._work_out(new)))
+        found = [self.windows[window] for window in ids]
+        groups, links = b";".join([window[0] for window in found]), b"".join([window[1] for window in found])
+        return groups, groups.count(b"|"), np.frombuffer(links, np.int32).reshape(-1, 2)
+
+    def _work_out(self, windows: list[bytes]) -> list[tuple[bytes, bytes]]:
+        """The groups and links of each window. Both sides of a window have equal bytes, so all are done in one go."""
+        both = np.frombuffer(b"".join(windows), np.int32)
+        a, b = both[both >= 0], ~both[both < 0]
+        ends_a, ends_b = np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
+        # Every stretch between two ends lies in one token of either side.
+        ends = np.union1d(ends_a, ends_b)
+        links = np.stack([a[np.searchsorted(ends_a, ends)], b[np.searchsorted(ends_b, ends)]], 1).astype(np.int32).tobytes()
+        last_a = ends_b[np.searchsorted(ends_b, ends_a)] == ends_a
+        last_b = ends_a[np.searchsorted(ends_a, ends_b)] == ends_b
+        group_a, group_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
+        count_a, count_b = np.bincount(group_a), np.bincount(group_b)
+        # A group is written as a's ids, then b's; what follows an id depends on whether it is its side's last.
+        written = np.empty(len(both), np.int64)
+        place_b = np.arange(len(b)) + np.cumsum(count_a)[group_b]
+        written[np.arange(len(a)) + (np.cumsum(count_b) - count_b)[group_a]] = a + last_a * self.numbers
+        written[place_b] = b + last_b * 2 * self.numbers
+        text = "".join(map(self.names.__getitem__, written.tolist())).encode()
+        stops = np.cumsum([len(window) // 4 for window in windows]) - 1
+        ends_text = np.cumsum(self.lengths[written])[stops].tolist()
+        ends_links = (8 * (1 + np.searchsorted(ends, ends_b[np.searchsorted(place_b, stops)]))).tolist()
+        return [(text[start:end - 1], links[first:last]) for start, end, first, last in
+                zip([0, *ends_text], ends_text, [0, *ends_links], ends_links)]
 
 
 @lru_cache(maxsize=1)
