@@ -94,13 +94,13 @@ def stream_customer_report(curated_lines: DataFrame, report_dir: str, checkpoint
     counts, totals = VersionedTable(f"{report_dir}/countries"), VersionedTable(f"{report_dir}/ids")
 
     def write_countries(batch: DataFrame, batch_id: int) -> None:
-        counts.write(batch.coalesce(1), batch_id)
+        counts.write(batch.repartition(1), batch_id)
 
     def add_ids(batch: DataFrame, batch_id: int) -> None:
         # A batch that is run again starts from the same totals as before.
         before = newest(batch.sparkSession, totals.path, DAY_IDS, before=batch_id)
         added = batch.groupBy("load_day").agg(F.count("*").alias("unique_ids")).unionByName(before)
-        totals.write(added.groupBy("load_day").agg(F.sum("unique_ids").alias("unique_ids")).coalesce(1), batch_id)
+        totals.write(added.groupBy("load_day").agg(F.sum("unique_ids").alias("unique_ids")).repartition(1), batch_id)
 
     return {name: with_trigger(stream.writeStream.outputMode(mode).foreachBatch(write)
                                .option("checkpointLocation", f"{checkpoint}/{name}"), trigger).start()

@@ -3,11 +3,13 @@
 import os
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedkeeper.plans import feed
 from feedkeeper.schemas import TOPIC_MESSAGE
 from feedkeeper.sources.messages import DEFAULT_TOPIC
+from feedkeeper.sources.versions import VersionedTable
 from feedkeeper.streaming.live import country_report, start_live_feed
 
 
@@ -42,3 +44,17 @@ def test_messages_published_later_and_after_a_restart_arrive(spark, sf0001, work
             for stage in stages.values():
                 stage.stop()
     assert report(country_report(spark, f"{workdir}/feed")) == expected(spark, sf0001)
+
+
+@pytest.mark.parametrize("job", [feed.stream_customer_report])
+def test_reports_are_worked_out_in_many_tasks(spark, sf0001, monkeypatch, job):
+    """Each version is one file, but only its few finished rows meet in one task."""
+    plans, write = [], VersionedTable.write
+
+    def noted(table, frame, number=None):
+        plans.append(frame._jdf.queryExecution().optimizedPlan().toString())
+        write(table, frame, number)
+
+    monkeypatch.setattr(VersionedTable, "write", noted)
+    job(spark, sf0001).collect()
+    assert plans and all(plan.startswith("Repartition 1, true") for plan in plans)
