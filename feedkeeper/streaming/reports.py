@@ -60,8 +60,8 @@ def stream_transfer_report(ledger_lines: DataFrame, load_processed: Callable[[],
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             # Both tables hold one row per day (and status): write each as one file.
-            distribution.write(batch.select("load_day", "status", "records").coalesce(1), batch_id)
-            report.write(transfer_from_status_counts(batch, load_processed()).coalesce(1), batch_id)
+            distribution.write(batch.select("load_day", "status", "records").repartition(1), batch_id)
+            report.write(transfer_from_status_counts(batch, load_processed()).repartition(1), batch_id)
         finally:
             batch.unpersist()
 
