@@ -34,7 +34,7 @@ def _count_rows(rows: DataFrame, folder: str, checkpoint: str, trigger: str | No
     def write(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy("Country").agg(F.count("*").alias("n")).unionByName(
             newest(batch.sparkSession, folder, COUNTS, before=batch_id))
-        totals.write(counts.groupBy("Country").agg(F.sum("n").alias("n")).coalesce(1), batch_id)
+        totals.write(counts.groupBy("Country").agg(F.sum("n").alias("n")).repartition(1), batch_id)
 
     return with_trigger(rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), trigger).start()
 
