@@ -29,7 +29,7 @@ def write_archive(records: DataFrame, folder: str, files: int = FILES) -> None:
     cut.repartitionByRange(files, "_row", "id", *POSITION).drop("_row").write.parquet(f"{folder}/records")
     ranges = read_archive(records.sparkSession, folder).groupBy("archive_file").agg(
         *[bound(name).alias(f"{side}_{name}") for name in ("id", "load_day") for side, bound in (("least", F.min), ("most", F.max))])
-    ranges.coalesce(1).write.parquet(f"{folder}/ranges")
+    ranges.repartition(1).write.parquet(f"{folder}/ranges")
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:

@@ -62,9 +62,9 @@ def stream_late_messages(messages: DataFrame, root: str, checkpoint: str, allowe
             counts = judged.groupBy(F.date_trunc("hour", "timestamp").alias("hour")).agg(
                 F.count_if(~F.col("late")).alias("on_time"), F.count_if("late").alias("late"))
             both = counts.unionByName(newest(spark, hours.path, HOURS, before=batch_id))
-            hours.write(both.groupBy("hour").agg(F.sum("on_time").alias("on_time"), F.sum("late").alias("late")).coalesce(1), batch_id)
+            hours.write(both.groupBy("hour").agg(F.sum("on_time").alias("on_time"), F.sum("late").alias("late")).repartition(1), batch_id)
             seen = judged.select("topic", "partition", F.col("timestamp").alias("newest")).unionByName(known)
-            times.write(seen.groupBy("topic", "partition").agg(F.max("newest").alias("newest")).coalesce(1), batch_id)
+            times.write(seen.groupBy("topic", "partition").agg(F.max("newest").alias("newest")).repartition(1), batch_id)
         finally:
             judged.unpersist()
 

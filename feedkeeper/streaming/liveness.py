@@ -103,7 +103,7 @@ def stream_host_latest(ledger_lines: DataFrame, latest_dir: str, checkpoint: str
 
     def reduce(batch: DataFrame, batch_id: int) -> None:
         before = newest(batch.sparkSession, latest_dir, HOST_LATEST, before=batch_id)
-        table.write(latest_per_host(timed_records(batch).unionByName(before)).coalesce(1), batch_id)
+        table.write(latest_per_host(timed_records(batch).unionByName(before)).repartition(1), batch_id)
 
     writer = ledger_lines.writeStream.foreachBatch(reduce).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()

@@ -46,7 +46,7 @@ def test_messages_published_later_and_after_a_restart_arrive(spark, sf0001, work
     assert report(country_report(spark, f"{workdir}/feed")) == expected(spark, sf0001)
 
 
-@pytest.mark.parametrize("job", [feed.stream_customer_report, feed.stream_transfer_report, feed.run_customer_feed])
+@pytest.mark.parametrize("job", [feed.stream_customer_report, feed.stream_transfer_report, feed.start_live_feed, feed.run_customer_feed])
 def test_reports_are_worked_out_in_many_tasks(spark, sf0001, monkeypatch, job):
     """Each version is one file, but only its few finished rows meet in one task."""
     plans, write = [], VersionedTable.write
