@@ -4,12 +4,17 @@ Every source gets a budget of words in proportion to its weight. A schedule says
 how strongly the source is drawn on at each moment of training; its integral is
 the source's cumulative demand. A document's place in its source's (hashed)
 order, measured in words, is run through the inverse of that demand and gives
-the moment at which it is trained on.
+the moment at which it is trained on. Schedules of sources of different weight
+don't add up to an even flow of words. So time is measured in the words of all
+sources together: half of them come before moment 0.5, and at each moment the
+sources keep the proportions that their schedules ask for.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,6 +90,15 @@ def moment(share: Column, schedule: Column) -> Column:
     return F.aggregate(area, start, step, solve)
 
 
+def demand(at: Column, schedule) -> Column:
+    """The share of its demand that a source has met at moment ``at``: the inverse of :func:`moment`."""
+    met = F.lit(0.0)
+    for piece, (low, high) in enumerate(zip(schedule, schedule[1:])):
+        inside = F.greatest(F.least(at * (len(schedule) - 1) - piece, F.lit(1.0)), F.lit(0.0))
+        met = met + inside * low + inside * inside * ((high - low) / 2)
+    return met / sum((low + high) / 2 for low, high in zip(schedule, schedule[1:]))
+
+
 def mix(docs: DataFrame, weights=WEIGHTS, schedules=SCHEDULES, share: Fraction = SHARE,
         repeats: int = MOST_REPEATS) -> DataFrame:
     """One row per input row: what the mix takes of it, and when.
@@ -109,7 +123,15 @@ def mix(docs: DataFrame, weights=WEIGHTS, schedules=SCHEDULES, share: Fraction =
     middle = F.transform(turns, lambda k: F.col("before") + F.col("size") / 2 + k * F.col("source_size"))
     used = F.filter(middle, lambda at: at <= F.col("target"))
     schedule = F.array(*[F.array(*[F.lit(float(w)) for w in s]) for s in schedules])[F.col("turn")]
-    positions = F.transform(used, lambda at: F.when(F.col("target") > 0, moment(at / F.col("target"), schedule)).otherwise(0.0))
+    # At most one row per schedule: the words that its sources give.
+    words = {r.turn: r.words for r in targets.groupBy("turn").agg(F.sum("target").alias("words")).collect() if r.words}
+
+    def among_all(at: Column) -> Column:
+        met = [demand(at, schedules[turn]) * (n / sum(words.values())) for turn, n in sorted(words.items())]
+        return F.least(reduce(add, met, F.lit(0.0)), F.lit(1.0))
+
+    positions = F.transform(used, lambda at: F.when(
+        F.col("target") > 0, among_all(moment(at / F.col("target"), schedule))).otherwise(0.0))
     return joined.select("doc_id", "text_key", "size", "source", "source_size", "target",
                          (F.col("size") * F.size(used)).alias("taken"), positions.alias("positions"))
 

@@ -69,6 +69,17 @@ def test_schedule_shapes_the_order(documents, prose):
     assert ordered[:300].count("a") > 200 and ordered[-300:].count("b") > 200
 
 
+def test_words_flow_evenly(documents, prose):
+    """Sources of weight 5, 2 and 1 change places over time, but the words of all are spread evenly."""
+    docs = documents([(1000 * k + i, prose(i, 20), None, s) for k, s in enumerate("abc") for i in range(400)])
+    rows = mixture.mix(docs, share=1).collect()
+    uses = [(p, r.source) for r in rows for p in r.positions]
+    for at in (0.1, 0.25, 0.5, 0.75, 0.9):
+        assert sum(p <= at for p, _ in uses) / len(uses) == pytest.approx(at, abs=0.01)
+    early, late = ([s for p, s in uses if (p < 0.5) == first] for first in (True, False))
+    assert early.count("a") / len(early) > late.count("a") / len(late)
+
+
 def test_whole_rows_and_odd_rows(corpus, documents):
     mixed = mixture.mixed_documents(corpus)
     assert mixed.columns == corpus.columns
