@@ -1,58 +1,35 @@
-"""Passages that repeat across documents, found by MinHash banding of paragraphs.
-
-Copied passages seldom begin where a line does, so paragraphs are cut by content:
-one starts wherever the hash of the next words is the smallest of those around
-it. A passage of MIN_PASSAGE words or more is then cut alike in every document and
-holds at least one whole paragraph. Paragraphs whose MinHash agrees in a band are
-candidates. All have the same number of words, so a Jaccard similarity of 0.8 over
-their shingles means that all shingles but one are the same; that is checked
-exactly. What is alike forms a component: it stays in one document and can be
-removed from the others.
+"""Passages that repeat across documents, found by the MinHash of paragraphs at every place.
+
+A paragraph is any run of PARAGRAPH words, wherever it starts. Two are alike if the
+Jaccard similarity of their shingles is 0.8 or more; as both have the same number of
+words, they then differ in one shingle at most and share COMMON words in a row (text
+that repeats itself aside). So every run of COMMON words is looked up in all other
+documents. Equal runs have the same MinHash, their least shingle, and those next to each
+other mostly share theirs: they are handed on together, and only where another document
+has that MinHash too. There they are compared exactly. A passage stays in the first
+document that has it and can be removed from the others.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedkeeper.operators.components import components
 from feedkeeper.llm.shared import NOT_ALPHANUMERIC, WordHasher, mixed
-from feedkeeper.session import stored
 
 SHINGLE = 5
 PARAGRAPH = 20
-AROUND = 30
-MIN_PASSAGE = PARAGRAPH + AROUND - 1
-# Paragraphs that reach a similarity of 0.8 have at least 15 of 17 shingles in common: bands are tuned to find these.
-SIMILARITY = 15 / 17
-# With fewer different shingles (in text that repeats itself), one that differs is too many: 8 of 10 is the least for 0.8.
-LEAST_SHINGLES = 8
-RECALL = 0.98
-ROWS = 2
-# Paragraphs worth comparing are picked out by a table of this many bits, whatever the size of the input.
-SLOTS = 1 << 23
+COMMON = PARAGRAPH - 1
+# MinHashes that several documents have are marked in a table of this many bits, whatever the size of the input.
+# One that is marked by chance costs time only.
+SLOTS = 1 << 28
+# The table is put together from pieces of this many bits, the size of Spark's bitmaps.
+PIECE = 1 << 15
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def bands(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
-    """How many bands of ROWS MinHashes find two paragraphs of the given similarity with the given chance."""
-    return int(np.ceil(np.log(1 - recall) / np.log(1 - similarity**ROWS)))
-
-
-def band_keys(sets: np.ndarray) -> np.ndarray:
-    """A key per paragraph and band, from the smallest shingles under ROWS orders each."""
-    keys = np.empty((len(sets), bands()), np.uint64)
-    for band in range(bands()):
-        key = np.full(len(sets), band, np.uint64)
-        for row in range(ROWS):
-            order = mixed(np.full(1, 1 + band * ROWS + row, np.uint64))
-            key = key * STEP + mixed(sets ^ order).min(1, initial=2**64 - 1)
-        keys[:, band] = mixed(key)
-    return keys
-
-
 def sliding(values: np.ndarray, width: int, least) -> np.ndarray:
     """``least`` over each run of ``width`` values, by its first; the last runs are shorter."""
     out, covered = values.copy(), 1
@@ -64,30 +41,17 @@ def sliding(values: np.ndarray, width: int, least) -> np.ndarray:
 
 
 def paragraph_starts(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Places where paragraphs start. ``shingles`` has a hash for each word, ``bounds`` the texts' words."""
-    usable = np.zeros(len(shingles), bool)
-    windows = np.zeros(len(shingles), bool)
-    short = []
-    for start, stop in zip(bounds[:-1], bounds[1:]):
-        last = stop - PARAGRAPH + 1
-        if last > start:
-            usable[start:last] = True
-            windows[start:last - AROUND + 1] = last - start >= AROUND
-            if last - start < AROUND:
-                short.append(start + int(shingles[start:last].argmin()))
-    values = np.where(usable, shingles, np.uint64(2**64 - 1))
-    smallest = np.where(windows, sliding(values, AROUND, np.minimum), np.uint64(0))
-    # A place is the smallest of some window if the largest of its windows' minima is its own value.
-    chosen = sliding(smallest[::-1], AROUND, np.maximum)[::-1] == values
-    return np.union1d(np.flatnonzero(chosen & usable), np.array(short, np.int64)).astype(np.int64)
+    """Every place where COMMON words fit into a text. ``shingles`` has a hash for each word, ``bounds`` the texts' words."""
+    left = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(shingles))
+    return np.flatnonzero(left >= COMMON)
 
 
 def paragraphs(docs: DataFrame, slots: np.ndarray | None = None) -> DataFrame:
-    """(doc_id, first_word, paragraph, hashes) of every document; ``paragraph`` is a hash of the words.
+    """(row, doc_id, first_word, minhash, names): all runs of COMMON words, those in a row with the same MinHash together.
 
-    A paragraph that a document repeats is given at its first place. ``hashes``
-    has its band keys. With ``slots`` it has its shingles, and only paragraphs
-    that may be in ``slots`` are returned.
+    ``row`` tells the rows of ``docs`` apart. ``first_word`` is the place of the
+    first run, ``names`` has a hash of the words of each. Without ``slots`` names are
+    empty; with it, only runs whose MinHash is marked there are returned.
     """
     def cut(batches):
         hasher = WordHasher(NOT_ALPHANUMERIC)
@@ -99,74 +63,70 @@ def paragraphs(docs: DataFrame, slots: np.ndarray | None = None) -> DataFrame:
                     shingles[:places] = shingles[:places] * STEP + words[k:k + places]
                 shingles = mixed(shingles)
                 starts = paragraph_starts(shingles, bounds)
-                sets = shingles[starts[:, None] + np.arange(PARAGRAPH - SHINGLE + 1)]
-                names = np.zeros(len(starts), np.uint64)
-                for column in sets.T:
-                    names = names * STEP + column
-                names, owner = mixed(names), np.searchsorted(bounds, starts, "right") - 1
-                _, once = np.unique(names + mixed(owner.astype(np.uint64)), return_index=True)
-                if slots is not None:
-                    slot = names[once] & np.uint64(SLOTS - 1)
-                    once = once[(slots[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)]
-                hashes = np.ascontiguousarray(band_keys(sets[once]) if slots is None else sets[once])
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(once) + 1) * hashes.shape[1], pa.int32()),
-                                                 pa.array(hashes.view(np.int64).ravel()))
+                minhash = sliding(shingles, COMMON - SHINGLE + 1, np.minimum)[starts]
+                begins = np.ones(len(starts), bool)
+                begins[1:] = (minhash[1:] != minhash[:-1]) | (np.diff(starts) > 1)
+                begin = np.flatnonzero(begins)
+                size = np.diff(begin, append=len(starts))
+                if slots is None:
+                    size, names = np.zeros(len(begin), np.int64), np.zeros(0, np.uint64)
+                else:
+                    slot = minhash[begin] & np.uint64(SLOTS - 1)
+                    marked = (slots[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+                    chosen = starts[np.repeat(marked, size)]
+                    begin, size = begin[marked], size[marked]
+                    names = np.zeros(len(chosen), np.uint64)
+                    for k in [*range(0, COMMON - SHINGLE, SHINGLE), COMMON - SHINGLE]:  # these shingles have all the words
+                        names = names * STEP + shingles[chosen + k]
+                at = starts[begin]
+                owner = np.searchsorted(bounds, at, "right") - 1
+                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(size)]), pa.int32()),
+                                                 pa.array(mixed(names).view(np.int64)))
+                rows = pa.array(owner + first)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(owner[once] + first)), pa.array(starts[once] - bounds[owner[once]]),
-                     pa.array(names[once].view(np.int64)), lists], ["doc_id", "first_word", "paragraph", "hashes"])
+                    [batch.column("row").take(rows), batch.column("doc_id").take(rows), pa.array(at - bounds[owner]),
+                     pa.array(minhash[begin].view(np.int64)), lists], ["row", "doc_id", "first_word", "minhash", "names"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")).mapInArrow(
-        cut, "doc_id long, first_word long, paragraph long, hashes array<long>")
+    return docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"),
+                       F.col("text").cast("binary").alias("text")).mapInArrow(
+        cut, "row long, doc_id long, first_word long, minhash long, names array<long>")
 
 
-def similar_paragraphs(docs: DataFrame, different: DataFrame) -> DataFrame:
-    """Links (a, b) that connect all different paragraphs that collide in a band and are similar.
-
-    ``different`` has paragraph, first_doc and keys. Paragraphs that first occur
-    in the same document are not compared: they mostly overlap there.
-
-    Similar ones have the same shingles once each leaves out at most one. So every
-    candidate is listed under its shingles less each one in turn, and linked to the
-    first paragraph there: a group of any size costs one link a member.
-    """
-    keyed = different.select("paragraph", "first_doc", F.explode("keys").alias("key")).repartition("key")
-    shared = keyed.groupBy("key").agg(F.min("first_doc").alias("least"), F.max("first_doc").alias("most")).where("least < most")
-    candidates = stored(keyed.join(shared, "key").select("paragraph").distinct())
-    slot = F.col("paragraph").bitwiseAND(F.lit(SLOTS - 1)).cast("int").alias("slot")
-    bits = np.zeros(SLOTS, np.uint8)
-    bits[candidates.select(slot).distinct().toArrow().column("slot").to_numpy()] = 1  # at most SLOTS numbers
-    sets = paragraphs(docs, np.packbits(bits, bitorder="little")).groupBy("paragraph").agg(F.first("hashes").alias("shingles"))
-    own = F.array_sort(F.array_distinct("shingles"))
-    less = F.when(F.size("own") > LEAST_SHINGLES, F.transform("own", lambda s: F.xxhash64(F.array_remove("own", s))))
-    keys = F.concat(F.array(F.xxhash64("own")), F.coalesce(less, F.array().cast("array<long>")))
-    listed = (sets.join(candidates, "paragraph").select("paragraph", own.alias("own"))
-              .select("paragraph", F.explode(keys).alias("rest")).repartition("rest"))
-    leads = listed.groupBy("rest").agg(F.min("paragraph").alias("lead"), F.count("*").alias("n")).where("n > 1")
-    return listed.join(leads, "rest").where("paragraph <> lead").select(F.col("paragraph").alias("a"), F.col("lead").alias("b"))
+def shared_slots(docs: DataFrame) -> np.ndarray:
+    """A bit per slot, set if a MinHash that several documents have falls there."""
+    seen = paragraphs(docs).groupBy("minhash").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
+    slot = F.col("minhash").bitwiseAND(F.lit(SLOTS - 1))
+    pieces = (seen.where("least < most").select(slot.alias("slot"))
+              .groupBy(F.floor(F.col("slot") / PIECE).alias("piece"))
+              .agg(F.bitmap_construct_agg(F.col("slot") % PIECE).alias("bits")).toArrow())  # SLOTS bits at most
+    table = np.zeros((SLOTS // PIECE, PIECE // 8), np.uint8)
+    for piece, bits in zip(pieces.column("piece").to_pylist(), pieces.column("bits")):
+        table[piece] = np.frombuffer(bits.as_buffer(), np.uint8)
+    return table.ravel()
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """One row per paragraph that other documents have too, or nearly so.
+    """One row per passage of COMMON words or more that other documents have too.
 
     Returns doc_id, first_word and n_words (its place; words from 0),
     component_id (the smallest doc_id that has it) and removed (false in that
-    document, where it stays). Words are runs of letters, digits and non-ASCII characters,
-    A-Z lower-cased. Null, empty and short texts have no paragraphs; rows
-    without an id are left out, since nothing could name them.
+    document, where it stays). Every copy in a document is listed, as long as it
+    goes on; where another document is the first to have the words, a new passage
+    begins, and the two may overlap. Words are runs of letters, digits and
+    non-ASCII characters, A-Z lower-cased. Null, empty and short texts have no
+    passages; rows without an id are left out, since nothing could name them.
     """
     known = docs.where("doc_id is not null")
-    cut = paragraphs(known)
-    places = cut.select("doc_id", "first_word", "paragraph")
-    keys = [f"key{k}" for k in range(bands())]  # equal for equal paragraphs
-    seen = cut.select("doc_id", "paragraph", *[F.col("hashes")[k].alias(key) for k, key in enumerate(keys)]).groupBy(
-        "paragraph").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_doc"), *[F.min(key).alias(key) for key in keys])
-    different = stored(seen.select("paragraph", "n", "first_doc", F.array(*keys).alias("keys")))
-    roots = components(similar_paragraphs(known, different))
-    named = roots.withColumnRenamed("node", "paragraph")
-    repeated = named.unionByName(different.where("n > 1").join(named, "paragraph", "left_anti")
-                                 .select("paragraph", F.col("paragraph").alias("root")))
-    found = stored(places.join(repeated, "paragraph").select("doc_id", "first_word", "root"))
-    shared = found.groupBy("root").agg(F.min("doc_id").alias("component_id"), F.max("doc_id").alias("other"))
-    return found.join(shared.where("component_id <> other"), "root").select(
-        "doc_id", "first_word", F.lit(PARAGRAPH).cast("long").alias("n_words"), "component_id",
-        (F.col("doc_id") != F.col("component_id")).alias("removed"))
+    # Equal runs have equal MinHashes, so dealing by these brings them together.
+    runs = paragraphs(known, shared_slots(known)).repartition("minhash").select(
+        "row", "doc_id", "first_word", "minhash", F.posexplode("names").alias("k", "name"))
+    equal = Window.partitionBy("minhash", "name")
+    shared = (runs.select("row", "doc_id", (F.col("first_word") + F.col("k")).alias("place"),
+                          F.min("doc_id").over(equal).alias("component_id"), F.max("doc_id").over(equal).alias("other"))
+              .where("component_id < other").drop("other"))
+    # Places in a row have the same difference to their number.
+    number = F.row_number().over(Window.partitionBy("row", "component_id").orderBy("place"))
+    return (shared.withColumn("passage", F.col("place") - number).groupBy("row", "doc_id", "component_id", "passage")
+            .agg(F.min("place").alias("first_word"), (F.count("*") + COMMON - 1).alias("n_words"))
+            .select("doc_id", "first_word", "n_words", "component_id",
+                    (F.col("doc_id") != F.col("component_id")).alias("removed")))

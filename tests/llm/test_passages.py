@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -33,12 +35,46 @@ def test_starts_follow_the_definition():
     values = draw.integers(0, 2**63, bounds[-1], np.uint64)
     expected = set()
     for start, stop in zip(bounds[:-1], bounds[1:]):
-        places = range(start, stop - passages.PARAGRAPH + 1)
-        for first in range(max(1, len(places) - passages.AROUND + 1)):
-            if window := places[first:first + passages.AROUND]:
-                expected.add(min(window, key=lambda p: values[p]))
+        expected.update(range(start, stop - passages.COMMON + 1))
     assert passages.paragraph_starts(values, bounds).tolist() == sorted(expected)
 
 
+def plain_passages(rows):
+    """What ``repeated_passages`` returns, from all runs of words by place."""
+    texts = [(doc_id, text.lower().split()) for doc_id, text in rows]
+    runs = [{p: tuple(words[p:p + passages.COMMON]) for p in range(len(words) - passages.COMMON + 1)} for _, words in texts]
+    owners = {}
+    for (doc_id, _), places in zip(texts, runs):
+        for run in places.values():
+            owners.setdefault(run, set()).add(doc_id)
+    found = []
+    for (doc_id, _), places in zip(texts, runs):
+        first = {p: min(owners[run]) for p, run in places.items() if len(owners[run]) > 1}
+        for p in first:
+            if first.get(p - 1) != first[p]:
+                stop = p
+                while first.get(stop) == first[p]:
+                    stop += 1
+                found.append((doc_id, p, stop - p + passages.COMMON - 1, first[p], doc_id != first[p]))
+    return sorted(found)
+
+
+def test_short_passages_are_found_at_every_place(documents, prose):
+    """Made-up texts share 17 to 48 words, some of them twice in one text, some only in part."""
+    draw = random.Random(5)
+    rows = []
+    for k in range(32):
+        shared = prose(5000 + k, 17 + k).split()
+        for copy in range(3):
+            part = shared[copy * draw.randrange(k + 1) // 2:]
+            again = [*prose(f"between {k}", 3).split(), *shared] if copy == 1 else []
+            before, after = (prose(f"{side} {k} {copy}", draw.randrange(40)).split() for side in ("before", "after"))
+            rows.append((3 * k + copy, " ".join([*before, *part, *again, *after])))
+    rows += [(200, "again and " * 40), (201, "And again " * 30), (3, rows[3][1]), (rows[7][0], rows[90][1])]
+    found = sorted(tuple(r) for r in passages.repeated_passages(documents(rows)).collect())
+    assert found == plain_passages(rows)
+    assert {d for d, *_ in found} >= {3 * k + 1 for k in range(2, 32)}
+
+
 def test_no_documents(documents):
     assert passages.repeated_passages(documents([])).collect() == []
